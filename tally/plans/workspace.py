@@ -1,0 +1,44 @@
+"""Where jobs write their tables, checkpoints and stream progress.
+
+Everything goes under the session's checkpoint folder
+(``spark.checkpoint.dir``), which on a cluster names shared storage that every
+executor and a restarted driver can reach.  Each run takes a fresh sub-folder,
+so runs never overwrite each other.  Only a local session may fall back to a
+fresh temporary folder when the setting is missing.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tally-")
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path for one run of job ``name``."""
+    return f"{checkpoint_root(spark)}/tally-runs/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: point the context at the checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
