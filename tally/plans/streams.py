@@ -1,0 +1,159 @@
+"""Streaming queries: the stored item tables replayed as streams.
+
+Each query reads its table as a file stream (the table's file in the tables
+folder), consumes everything available with an ``availableNow`` trigger into a
+fresh run folder, and returns the result read from what the stream stored.  A
+live deployment starts the same streaming functions with a processing-time
+trigger on a landing folder instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tally.functions.hashing import SketchSpec
+from tally.operators import frequency as fq
+from tally.operators import sketch as sk
+from tally.plans.workspace import fresh_folder
+from tally.sources.params import load_sketch_spec
+from tally.sources.tables import read_table
+from tally.streaming import items as st
+from tally.streaming.source import STREAM_ITEM_SCHEMA, item_line_stream, table_stream
+
+LO, HI = 1, 10000
+DEPTH, WIDTH = 5, 100
+TOP_K = 10
+THRESHOLD = 10_000_000
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_line_stream(spark, tables_dir, file_glob="item_lines.parquet")
+
+
+def _spec(spark, tables_dir, width: int = WIDTH) -> SketchSpec:
+    return load_sketch_spec(read_table(spark, tables_dir, "hash_params"), DEPTH, width)
+
+
+def consume_deltas(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Run the arrival-delta stream over ``item_lines`` and return the stored deltas."""
+    out = fresh_folder(spark, name)
+    st.await_all([st.start_arrival_deltas(_lines(spark, tables_dir), out, LO, HI)])
+    return st.read_deltas(spark, out)
+
+
+def item_stream_scan(spark, tables_dir):
+    """Typed items of the line stream; malformed lines go to a quarantine table."""
+    out = fresh_folder(spark, "item-ingest")
+    st.await_all(st.start_item_ingest(_lines(spark, tables_dir), out))
+    return spark.read.parquet(f"{out}/items").select("seq", "received_at", "item")
+
+
+def stream_batch_sizes(spark, tables_dir):
+    """Rows per arrival second and the running stream length."""
+    return st.batch_ledger(consume_deltas(spark, tables_dir, "batch-sizes"))
+
+
+def batch_item_deltas(spark, tables_dir):
+    """Occurrences of each in-range item per arrival second, replayable per prefix."""
+    return st.batch_item_counts(consume_deltas(spark, tables_dir, "item-deltas"))
+
+
+def stream_bounded_prefix(spark, tables_dir):
+    """In-range frequencies of the whole arrival seconds admitted under 10,000,000 rows."""
+    deltas = consume_deltas(spark, tables_dir, "bounded-prefix")
+    admitted = st.admitted_batches(st.batch_ledger(deltas), THRESHOLD)
+    return st.stream_frequencies(deltas, admitted)
+
+
+def stream_frequencies(spark, tables_dir):
+    """Exact in-range frequencies over the whole stream."""
+    return st.stream_frequencies(consume_deltas(spark, tables_dir, "stream-frequencies"))
+
+
+def stream_item_totals(spark, tables_dir):
+    """Lines, valid lines, in-range items and distinct in-range items of the stream."""
+    return st.stream_totals(consume_deltas(spark, tables_dir, "stream-totals"))
+
+
+def stream_top_k_items(spark, tables_dir):
+    """The 10 most frequent in-range items of the stream, ties kept."""
+    return fq.top_k_items(st.stream_frequencies(consume_deltas(spark, tables_dir, "stream-top-k")), TOP_K)
+
+
+def stream_second_moments(spark, tables_dir):
+    """Exact and sketch-estimated F2 of the in-range stream."""
+    freqs = st.stream_frequencies(consume_deltas(spark, tables_dir, "stream-moments"))
+    spec = _spec(spark, tables_dir)
+    n = fq.stream_length(freqs)
+    f2 = fq.second_moment(freqs)
+    f2e = sk.second_moment_estimate(sk.count_sketch(freqs, spec, weight="freq"), n).select("f2_estimate").scalar()
+    return f2.select("n_in_range", "f2", F.when(F.col("n_in_range") > 0, f2e).alias("f2_estimate"))
+
+
+def stream_count_sketch(spark, tables_dir):
+    """The 5 x 100 sketch of the in-range stream, kept in bounded state."""
+    spec = _spec(spark, tables_dir)
+    out = fresh_folder(spark, "stream-sketch")
+    st.await_all([st.start_count_sketch(spark, _lines(spark, tables_dir), out, spec, LO, HI)])
+    return st.read_sketch(spark, out, spec)
+
+
+def minute_item_counts(spark, tables_dir):
+    """Per minute of sending: on-time rows, on-time in-range rows and late rows."""
+    out = fresh_folder(spark, "minute-counts")
+    items = table_stream(spark, tables_dir, STREAM_ITEM_SCHEMA, file_glob="stream_items.parquet")
+    st.await_all([st.start_minute_counts(items, out, LO, HI)])
+    return st.read_minute_counts(spark, out)
+
+
+def run_stream_sketch_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    spec: SketchSpec,
+    lo: int,
+    hi: int,
+    k: int,
+    threshold: int,
+    trigger: dict = None,
+) -> DataFrame:
+    """Consume a line stream up to ``threshold`` rows and write its statistics under ``out_dir``.
+
+    Writes the batch ledger, the quarantine of malformed lines, the exact
+    frequencies of the admitted prefix, the sketch with its spec, the top-``k``
+    listing with estimates and the one-row report, which it returns.
+    Restarting with the same ``out_dir`` resumes from the saved progress.
+    """
+    if spec.depth < 1 or spec.width < 1 or k < 1:
+        raise ValueError("D, W and K must be at least 1")
+    fq.check_range(lo, hi)
+    st.check_spec(spark, out_dir, spec)
+    deltas_q = st.start_arrival_deltas(lines, out_dir, lo, hi, trigger)
+    _, bad_q = st.start_item_ingest(lines, f"{out_dir}/ingest", trigger)
+
+    def total():
+        return st.read_deltas(spark, out_dir).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    st.await_all([deltas_q, bad_q], total, threshold)
+    deltas = st.read_deltas(spark, out_dir)
+    ledger = st.batch_ledger(deltas)
+    ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    ledger = spark.read.parquet(f"{out_dir}/ledger")
+    admitted = st.admitted_batches(ledger, threshold)
+    st.stream_frequencies(deltas, admitted).write.mode("overwrite").parquet(f"{out_dir}/frequencies")
+    freqs = spark.read.parquet(f"{out_dir}/frequencies")
+    sketch = sk.count_sketch(freqs, spec, weight="freq")
+    sketch.write.mode("overwrite").parquet(f"{out_dir}/sketch")
+    sketch = spark.read.parquet(f"{out_dir}/sketch")
+    sk.top_k_report(freqs, sketch, spec, k).write.mode("overwrite").parquet(f"{out_dir}/top_k")
+    n_items = admitted.agg(F.coalesce(F.sum("n_items"), F.lit(0))).scalar()
+    report = sk.sketch_report(freqs, n_items, spec, lo, hi, k, sketch=sketch)
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def stream_sketch_job(spark, tables_dir):
+    """The end-to-end stream job over ``item_lines`` with D = 5, W = 100, K = 10, T = 10,000,000."""
+    out = fresh_folder(spark, "stream-sketch-job")
+    return run_stream_sketch_job(spark, _lines(spark, tables_dir), out, _spec(spark, tables_dir), LO, HI, TOP_K, THRESHOLD)

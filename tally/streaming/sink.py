@@ -1,0 +1,81 @@
+"""An idempotent sink for streaming aggregates in update mode.
+
+Structured Streaming's file sink only appends, but a running aggregate emits
+the new value of every key it changed.  ``SnapshotLog`` is a ``foreach`` writer
+that stores those updates as Parquet files named by micro-batch id and output
+partition.  A micro-batch that is replayed after a failure produces the same
+rows for the same partitions and overwrites the same files, so nothing is
+counted twice.  ``latest_snapshot`` reads the log back and keeps, per key, the
+value from the newest micro-batch: an upsert table without a table format.
+
+Only aggregated rows pass through the writer (at most the number of changed
+keys per micro-batch), never raw input rows.  Timestamps should be converted
+to epoch microseconds before the sink so files do not depend on time zones.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def SnapshotLog(path: str, schema: StructType):
+    """``foreach`` writer: one Parquet file per (micro-batch, partition) under ``path``.
+
+    The writer class is built inside this function so that it travels to the
+    Python workers by value: executors need nothing installed beyond PyArrow.
+    """
+    target = path.replace("file:", "", 1) if path.startswith("file:") else path
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    class _SnapshotWriter:
+        def open(self, partition_id, epoch_id):
+            self.partition_id = int(partition_id)
+            self.epoch_id = int(epoch_id)
+            self.rows = []
+            return True
+
+        def process(self, row):
+            self.rows.append(tuple(row))
+
+        def close(self, error):
+            if error is not None or not self.rows:
+                return
+            import uuid as _uuid
+
+            import pyarrow as pa
+            import pyarrow.fs as pafs
+            import pyarrow.parquet as pq
+
+            types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}
+            cols = list(zip(*self.rows))
+            table = pa.table({name: pa.array(list(vals), type=types[t]) for (name, t), vals in zip(fields, cols)})
+            if "://" in target:
+                fs, root = pafs.FileSystem.from_uri(target)
+            else:
+                fs, root = pafs.LocalFileSystem(), target
+            folder = f"{root}/epoch={self.epoch_id}"
+            fs.create_dir(folder, recursive=True)
+            final = f"{folder}/part-{self.partition_id:05d}.parquet"
+            temp = f"{folder}/.part-{self.partition_id:05d}-{_uuid.uuid4().hex}.tmp"
+            pq.write_table(table, temp, filesystem=fs)
+            fs.move(temp, final)
+
+    return _SnapshotWriter()
+
+
+def latest_snapshot(spark: SparkSession, path: str, keys, schema: StructType) -> DataFrame:
+    """Per key, the row written by the newest micro-batch; empty if nothing was written yet."""
+    keys = list(keys)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    local = path.replace("file:", "", 1)
+    if "://" not in path and not os.path.isdir(local):
+        return spark.createDataFrame([], schema)
+    log = spark.read.option("basePath", path).parquet(f"{path}/epoch=*")
+    if not values:
+        return log.select(*keys).distinct()
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
