@@ -4,11 +4,11 @@ Graphs have hubs and files have very different sizes, so a plain hash join on
 a vertex or a file name can send a third of all rows to one task.  The helpers
 here split such hot keys into salts:
 
-* ``salt_plan`` picks the hot keys from known per-key row counts.  With
+* ``hot_keys`` picks the hot keys from known per-key row counts.  With
   ``chunk = max(min_chunk, ceil(sqrt(total)))`` a key is hot when it has at
   least ``chunk`` rows, and gets ``ceil(count / chunk)`` salts.  Because the
   counts sum to ``total``, there are at most ``total / chunk <= sqrt(total)``
-  hot keys, which bounds the broadcast of the plan itself.
+  hot keys, which bounds the collected and broadcast key list.
 * ``salted_join`` spreads the big side's rows of a hot key over its salts by a
   deterministic hash of other columns, and replicates the small side's single
   row per key once per salt.  Every join task then sees at most about
@@ -22,6 +22,7 @@ Catalyst and AQE.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence, Union
 
 from pyspark.sql import DataFrame
@@ -38,18 +39,30 @@ def _keys(keys: Union[str, Sequence[str]]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def salt_plan(key_counts: DataFrame, keys, count_col: str, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
-    """``(*keys, _salts)`` for the keys whose row count reaches the chunk size."""
+def hot_keys(key_counts: DataFrame, keys, count_col: str, min_chunk: int = DEFAULT_MIN_CHUNK):
+    """``(*keys, _salts)`` for the keys whose row count reaches the chunk size, or None.
+
+    Runs two small jobs over ``key_counts`` (which should be materialised) and
+    returns the hot keys as a local table: at most ``sqrt(total)`` rows, so
+    collecting and broadcasting them is safe.  None means no key is hot and
+    plain joins are used.
+    """
     keys = _keys(keys)
-    total = key_counts.agg(F.coalesce(F.sum(count_col), F.lit(0))).scalar()
-    chunk = F.greatest(F.lit(int(min_chunk)), F.ceil(F.sqrt(total)))
-    return key_counts.where(F.col(count_col) >= chunk).select(
-        *keys, F.ceil(F.col(count_col) / chunk).cast("int").alias(SALTS)
+    total = key_counts.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint")).first()[0]
+    chunk = max(int(min_chunk), int(math.ceil(math.sqrt(total))) if total else 1)
+    plan = key_counts.where(F.col(count_col) >= F.lit(chunk)).select(
+        *keys, F.ceil(F.col(count_col) / F.lit(chunk)).cast("int").alias(SALTS)
     )
+    rows = plan.collect()
+    if not rows:
+        return None
+    return key_counts.sparkSession.createDataFrame(rows, plan.schema)
 
 
-def rename_keys(plan: DataFrame, mapping: dict) -> DataFrame:
-    """Rename the key columns of a salt plan to match the join's column names."""
+def rename_keys(plan, mapping: dict):
+    """Rename the key columns of a hot-key table to match the join's column names."""
+    if plan is None:
+        return None
     return plan.select(*[F.col(c).alias(mapping.get(c, c)) for c in plan.columns])
 
 
@@ -64,10 +77,12 @@ def salted_join(
     """Join ``big`` to ``small`` (unique per key) on ``keys``, splitting hot keys.
 
     ``hot`` is a salt plan with the same key names; it is broadcast, which is
-    safe because ``salt_plan`` bounds its size.  ``spread`` names the big-side
+    safe because ``hot_keys`` bounds its size; None joins plainly.  ``spread`` names the big-side
     columns hashed to pick a salt; they should vary within a hot key.
     """
     keys = _keys(keys)
+    if hot is None:
+        return big.join(small, keys, how)
     plan = F.broadcast(hot.select(*keys, SALTS))
     n_salts = F.coalesce(F.col(SALTS), F.lit(1))
     spread_cols = [F.col(c) for c in (spread or big.columns)]

@@ -24,14 +24,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.graph import vertex_degrees
-from tally.operators.skew import DEFAULT_MIN_CHUNK, rename_keys, salt_plan, salted_join
+from tally.checkpoint import materialize
+from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, rename_keys, salted_join
 
 
 def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK):
-    """``((*by, u, v), hot)``: edges oriented by ``(degree, id)`` and the hub salt plan."""
+    """``((*by, u, v), hot)``: edges oriented by ``(degree, id)`` and the hub list.
+
+    The simple graph and its degree table are materialised in the checkpoint
+    folder first: both feed several joins, and a lost executor then restarts
+    from the written copies instead of recomputing the deduplication.
+    """
     by = list(by)
-    deg = vertex_degrees(simple, by)
-    hot = salt_plan(deg, by + ["vertex"], "degree", min_chunk)
+    simple = materialize(simple)
+    deg = materialize(vertex_degrees(simple, by))
+    hot = hot_keys(deg, by + ["vertex"], "degree", min_chunk)
     e = salted_join(
         simple,
         deg.select(*by, F.col("vertex").alias("src"), F.col("degree").alias("d_src")),
@@ -182,8 +189,9 @@ def edge_trussness(simple: DataFrame, checkpoint=None, max_iterations: int = 10_
     fall, and the fixed point is ``trussness - 2``.  Each round is two joins
     and a grouped h-index over the triangle incidences; rounds stop when no
     value changes, which one aggregate per round detects.  ``checkpoint`` is a
-    function that materialises a DataFrame and cuts its lineage (for example
-    ``DataFrame.checkpoint``); it keeps the plan size constant across rounds.
+    function that materialises a DataFrame and cuts its lineage (by default a
+    reliable checkpoint in the checkpoint folder); it keeps the plan size
+    constant across rounds.
     """
     tri = triangle_listing(simple, min_chunk)
     # each triangle gives each of its three edges the pair of other edges
@@ -203,7 +211,7 @@ def edge_trussness(simple: DataFrame, checkpoint=None, max_iterations: int = 10_
         F.col("x.f.s").alias("fs"), F.col("x.f.d").alias("fd"),
         F.col("x.g.s").alias("gs"), F.col("x.g.d").alias("gd"),
     )
-    cp = checkpoint or (lambda df: df)
+    cp = checkpoint or materialize
     inc = cp(inc)
     tau = cp(inc.groupBy("es", "ed").agg(F.count(F.lit(1)).alias("tau")))
     for _ in range(max_iterations):

@@ -14,7 +14,7 @@ from tally.operators import coloring as col
 from tally.operators import estimates as est
 from tally.operators import graph as g
 from tally.operators import triangles as tri
-from tally.plans.workspace import materialize
+from tally.checkpoint import materialize
 from tally.sources.params import load_colorings
 from tally.sources.tables import read_table
 

@@ -19,7 +19,7 @@ from tally.operators import graph as g
 from tally.operators import sketch as sk
 from tally.operators import triangles as tri
 from tally.operators.frequency import frequencies, in_range, present
-from tally.plans.workspace import fresh_folder, materialize
+from tally.checkpoint import fresh_folder, materialize
 from tally.sources.edge_text import EDGE_SCHEMA, edge_file_report, scan_edge_lines
 from tally.sources.params import load_colorings, load_sketch_spec
 from tally.sources.tables import read_table

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tally.functions.hashing import SketchSpec
 from tally.operators import frequency as fq
 from tally.operators import sketch as sk
-from tally.plans.workspace import fresh_folder
+from tally.checkpoint import fresh_folder
 from tally.sources.params import load_sketch_spec
 from tally.sources.tables import read_table
 from tally.streaming import items as st

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tally.functions.parsing import strict_long
-from tally.operators.skew import DEFAULT_MIN_CHUNK, salt_plan, salted_join
+from tally.checkpoint import materialize
+from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, salted_join
 
 # The declared schema of a loaded edge table.
 EDGE_SCHEMA = StructType(
@@ -67,8 +68,8 @@ def scan_edge_lines(lines: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK):
     self-loops as written.  ``rejected`` lists ``(file_name, n_lines, n_bad,
     first_bad_line)`` for the files left out.
     """
-    report = edge_file_report(lines)
-    hot = salt_plan(report, ["file_name"], "n_lines", min_chunk)
+    report = materialize(edge_file_report(lines))
+    hot = hot_keys(report, ["file_name"], "n_lines", min_chunk)
     parsed = parse_edge_lines(lines)
     verdict = report.select("file_name", "loadable")
     joined = salted_join(parsed, verdict, ["file_name"], hot, spread=["line_no"])

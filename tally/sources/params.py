@@ -45,6 +45,12 @@ def load_sketch_spec(params: DataFrame, depth: int, width: int) -> SketchSpec:
     if width < 1:
         raise ValueError(f"the sketch width W must be at least 1, got {width}")
     rows = _rows(params, "sketch", depth)
+    for r in rows:
+        missing = [c for c in ("a", "b", "ga", "gb") if r[c] is None]
+        if missing:
+            raise ValueError(
+                f"sketch row {r['row_id']} lacks coefficients {missing}: its bucket or sign is undefined"
+            )
     primes = {int(r["prime"]) for r in rows}
     if len(primes) != 1:
         raise ValueError(f"sketch rows disagree on the prime: {sorted(primes)}")
