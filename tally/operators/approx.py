@@ -4,19 +4,19 @@
   probability ``fraction`` and scales by ``fraction^-3``; ``fraction = 1`` is the
   exact degree-ordered count, which on graphs that fit a cluster is already the
   cheapest way to stay within a few percent.
-* ``sketch_heavy_hitters`` finds the items holding at least ``phi`` of a stream
-  without a full frequency shuffle: an item above ``phi`` of the whole stream is
-  above ``phi`` of at least one partition, so each task proposes its own local
-  heavy items (at most ``1 / phi`` per task) and only those are counted exactly.
+* ``misra_gries_heavy_hitters`` finds the items holding at least ``phi`` of a
+  stream without a full frequency shuffle: each task sends a summary of at most
+  ``2 / phi`` counters, and merged summaries undercount by at most ``phi N / 2``.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.frequency import stream_length
 from tally.operators.triangles import triangle_count
 
 
@@ -33,34 +33,46 @@ def approx_triangle_count(simple: DataFrame, fraction: float = 1.0, seed: int =
     return triangle_count(sample).select((F.col("triangles").cast("double") * F.lit(scale)).alias("estimate"))
 
 
-def _local_heavy(phi: float):
-    def propose(batches):
+def _misra_gries(counters: int):
+    def summarize(batches):
         counts = None
-        total = 0
         for pdf in batches:
             vc = pdf["item"].value_counts()
-            total += int(len(pdf))
             counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
+        if counts is None or len(counts) == 0:
             return
-        keep = counts[counts >= phi * total]
-        yield pd.DataFrame({"item": keep.index.astype("int64")})
+        if len(counts) > counters:
+            top = counts.nlargest(counters + 1)
+            cut = top.iloc[-1]
+            counts = top.iloc[:counters] - cut
+            counts = counts[counts > 0]
+        yield pd.DataFrame({"item": counts.index.astype("int64"), "count": counts.values.astype("int64")})
 
-    return propose
+    return summarize
 
 
-def sketch_heavy_hitters(items: DataFrame, spec=None, phi: float = 0.01, report_share: float = None) -> DataFrame:
+def misra_gries_heavy_hitters(items: DataFrame, phi: float = 0.01) -> DataFrame:
     """``(item)``: every item with at least ``phi`` of the rows, and none below ``phi / 2``.
 
-    Candidates are each task's local heavy items; they are counted exactly with
-    a broadcast semi-join (at most ``1 / phi`` candidates per task) and reported
-    when their exact share reaches ``report_share`` (default ``3 * phi / 4``).
+    Each task reduces its rows to a Misra-Gries summary of ``k = ceil(2 / phi) - 1``
+    counters (exact local counts, minus the ``(k+1)``-th largest); the summaries
+    are added per item with a partial aggregate and reduced once more the same
+    way.  Summaries merge this way with total undercount at most
+    ``N / (k + 1) <= phi * N / 2``, so reporting counters of at least
+    ``phi * N / 2`` keeps every item at or above ``phi`` and none below
+    ``phi / 2``.  Only ``k`` rows per task cross the shuffle.
     """
     if not 0.0 < phi <= 1.0:
         raise ValueError(f"phi must lie in (0, 1], got {phi}")
-    share = 0.75 * phi if report_share is None else report_share
+    k = max(1, int(math.ceil(2.0 / phi)) - 1)
     rows = items.select("item").where(F.col("item").isNotNull())
-    candidates = rows.mapInPandas(_local_heavy(phi), "item BIGINT").distinct()
     n = rows.agg(F.count(F.lit(1)).cast("bigint")).scalar()
-    counted = rows.join(F.broadcast(candidates), "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-    return counted.where(F.col("freq") >= F.lit(share) * n).select("item")
+    merged = (
+        rows.mapInPandas(_misra_gries(k), "item BIGINT, count BIGINT")
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+    )
+    cut = merged.select("count").orderBy(F.col("count").desc()).limit(k + 1)
+    # the (k+1)-th largest counter, or 0 when there are at most k counters
+    kth = cut.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
+    return merged.where((F.col("count") - kth) >= F.lit(phi / 2.0) * n).select("item")

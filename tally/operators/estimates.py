@@ -83,14 +83,22 @@ def partition_estimate(simple: DataFrame, parts: int, seed: int = 42, min_chunk:
 def layout_partition_estimate(simple: DataFrame, parts: int, freeze=None, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
     """``(colors, estimate)`` using Spark's own physical partitions as the random parts.
 
-    The edges are round-robin repartitioned into ``parts`` partitions and each
-    edge is tagged with its partition id.  ``freeze`` materialises the tagged
-    table (for example ``DataFrame.checkpoint``) so that the parts do not change
-    if a stage is recomputed; the answer depends on the physical layout.
+    The edges are dealt round-robin into a multiple of ``parts`` physical
+    partitions (at least as many as the table already has) and tagged with
+    their partition id modulo ``parts``.  Each part is thus a union of
+    partitions filled by Spark's own round-robin, and the answer depends on the
+    row layout, as a per-partition count does; but no part is squeezed into a
+    single task, and the per-part counts run as one grouped, distributed
+    triangle count.  ``freeze`` materialises the tagged table (for example a
+    reliable checkpoint) so that recomputing a stage cannot move edges between
+    parts.
     """
     if parts < 1:
         raise ValueError(f"the number of parts C must be at least 1, got {parts}")
-    tagged = simple.repartition(parts).select(F.spark_partition_id().alias("part"), "src", "dst")
+    per_part = max(1, simple.rdd.getNumPartitions() // parts)
+    tagged = simple.repartition(parts * per_part).select(
+        F.pmod(F.spark_partition_id(), F.lit(parts)).alias("part"), "src", "dst"
+    )
     if freeze is not None:
         tagged = freeze(tagged)
     counts = triangles_by_group(tagged, ["part"], None, min_chunk)

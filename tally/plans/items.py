@@ -91,10 +91,10 @@ def approx_distinct_items(spark, tables_dir):
 
 
 def approx_heavy_hitters(spark, tables_dir):
-    """Items above 1% of the in-range stream, from a count sketch with exact confirmation."""
-    from tally.operators.approx import sketch_heavy_hitters
+    """Items above 1% of the in-range stream, from merged Misra-Gries summaries."""
+    from tally.operators.approx import misra_gries_heavy_hitters
 
-    return sketch_heavy_hitters(range_rows(spark, tables_dir), spec(spark, tables_dir), PHI)
+    return misra_gries_heavy_hitters(range_rows(spark, tables_dir), PHI)
 
 
 def count_sketch_build(spark, tables_dir):

@@ -130,12 +130,8 @@ def run_stream_sketch_job(
     fq.check_range(lo, hi)
     st.check_spec(spark, out_dir, spec)
     deltas_q = st.start_arrival_deltas(lines, out_dir, lo, hi, trigger)
-    _, bad_q = st.start_item_ingest(lines, f"{out_dir}/ingest", trigger)
-
-    def total():
-        return st.read_deltas(spark, out_dir).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    st.await_all([deltas_q, bad_q], total, threshold)
+    bad_q = st.start_quarantine(lines, out_dir, trigger)
+    st.await_all([deltas_q, bad_q], threshold, counter=deltas_q)
     deltas = st.read_deltas(spark, out_dir)
     ledger = st.batch_ledger(deltas)
     ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")

@@ -260,6 +260,20 @@ def read_minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     ).select(F.timestamp_micros("minute_us").alias("minute_start"), "n_items", "n_in_range", "n_late")
 
 
+def start_quarantine(lines: DataFrame, out_dir: str, trigger: dict = None) -> StreamingQuery:
+    """Append malformed lines with their reason to ``out_dir/quarantine`` (a file sink)."""
+    return (
+        parse_item_lines(lines)
+        .where(F.col("reason").isNotNull())
+        .select("seq", "received_at", "line", "reason")
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/quarantine")
+        .option("checkpointLocation", f"{out_dir}/progress/quarantine")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def start_item_ingest(lines: DataFrame, out_dir: str, trigger: dict = None):
     """Append typed items to ``out_dir/items`` and malformed lines to ``out_dir/quarantine``.
 
@@ -278,31 +292,39 @@ def start_item_ingest(lines: DataFrame, out_dir: str, trigger: dict = None):
         .trigger(**trig)
         .start()
     )
-    bad = (
-        parsed.where(F.col("reason").isNotNull())
-        .select("seq", "received_at", "line", "reason")
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/progress/quarantine")
-        .trigger(**trig)
-        .start()
-    )
-    return items, bad
+    return items, start_quarantine(lines, out_dir, trigger)
+
+
+class RowsRead:
+    """Input rows a query has processed, summed over its progress reports by batch id."""
+
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self.by_batch = {}
+
+    def __call__(self) -> int:
+        for p in self.query.recentProgress:
+            batch = p["batchId"] if isinstance(p, dict) else p.batchId
+            rows = p["numInputRows"] if isinstance(p, dict) else p.numInputRows
+            self.by_batch[int(batch)] = int(rows or 0)
+        return sum(self.by_batch.values())
 
 
-def await_all(queries, ledger_total=None, threshold: int = None, poll_seconds: float = 1.0) -> None:
-    """Wait for queries to finish; with a threshold, stop them once the ledger reaches it.
+def await_all(queries, threshold: int = None, counter: StreamingQuery = None, poll_seconds: float = 1.0) -> None:
+    """Wait for queries to finish; with a threshold, stop them once ``counter`` has read that many rows.
 
     The stop is decided by the caller, never inside a micro-batch, and the
     admission rule (``admitted_batches``) makes the result independent of how
-    far past the threshold the queries ran before stopping.
+    far past the threshold the queries ran before stopping.  Progress reports
+    count rows without running a Spark job.
     """
     queries = list(queries)
+    rows_read = RowsRead(counter) if counter is not None else None
     while any(q.isActive for q in queries):
         for q in queries:
             if q.isActive:
                 q.awaitTermination(poll_seconds)
-        if threshold is not None and ledger_total is not None and ledger_total() >= threshold:
+        if threshold is not None and rows_read is not None and rows_read() >= threshold:
             for q in queries:
                 if q.isActive:
                     q.stop()
