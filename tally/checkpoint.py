@@ -38,7 +38,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh folder in the checkpoint folder and read it back.
+
+    The result's lineage starts at the written files: a lost executor rereads
+    them instead of recomputing ``df``.  Unlike ``DataFrame.checkpoint``, which
+    computes its input once to count it and again to save it, this computes
+    ``df`` exactly once, and the columnar copy is smaller to read.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

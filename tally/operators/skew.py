@@ -42,14 +42,19 @@ def _keys(keys: Union[str, Sequence[str]]) -> list[str]:
 def hot_keys(key_counts: DataFrame, keys, count_col: str, min_chunk: int = DEFAULT_MIN_CHUNK):
     """``(*keys, _salts)`` for the keys whose row count reaches the chunk size, or None.
 
-    Runs two small jobs over ``key_counts`` (which should be materialised) and
+    Runs one or two small jobs over ``key_counts`` (which should be materialised) and
     returns the hot keys as a local table: at most ``sqrt(total)`` rows, so
     collecting and broadcasting them is safe.  None means no key is hot and
     plain joins are used.
     """
     keys = _keys(keys)
-    total = key_counts.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint")).first()[0]
-    chunk = max(int(min_chunk), int(math.ceil(math.sqrt(total))) if total else 1)
+    stats = key_counts.agg(
+        F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.max(count_col), F.lit(0)).cast("bigint").alias("top"),
+    ).first()
+    chunk = max(int(min_chunk), int(math.ceil(math.sqrt(stats["total"]))) if stats["total"] else 1)
+    if stats["top"] < chunk:
+        return None
     plan = key_counts.where(F.col(count_col) >= F.lit(chunk)).select(
         *keys, F.ceil(F.col(count_col) / F.lit(chunk)).cast("int").alias(SALTS)
     )

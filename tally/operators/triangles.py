@@ -31,13 +31,12 @@ from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, rename_keys, salte
 def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK):
     """``((*by, u, v), hot)``: edges oriented by ``(degree, id)`` and the hub list.
 
-    The simple graph and its degree table are materialised in the checkpoint
-    folder first: both feed several joins, and a lost executor then restarts
-    from the written copies instead of recomputing the deduplication.
+    The degree table is materialised in the checkpoint folder first: it feeds
+    the hub list and both endpoint joins.  The simple graph itself is cheap to
+    recompute from its scan, and within the plan Spark reuses its exchange.
     """
     by = list(by)
-    simple = materialize(simple)
-    deg = materialize(vertex_degrees(simple, by))
+    deg = materialize(vertex_degrees(simple, by), "degrees")
     hot = hot_keys(deg, by + ["vertex"], "degree", min_chunk)
     e = salted_join(
         simple,

@@ -42,6 +42,13 @@ def consume_deltas(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     return st.read_deltas(spark, out)
 
 
+def consume_item_counts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Run the item-count stream over ``item_lines`` and return the stored counts."""
+    out = fresh_folder(spark, name)
+    st.await_all([st.start_item_counts(_lines(spark, tables_dir), out, LO, HI)])
+    return st.read_item_counts(spark, out)
+
+
 def item_stream_scan(spark, tables_dir):
     """Typed items of the line stream; malformed lines go to a quarantine table."""
     out = fresh_folder(spark, "item-ingest")
@@ -51,7 +58,9 @@ def item_stream_scan(spark, tables_dir):
 
 def stream_batch_sizes(spark, tables_dir):
     """Rows per arrival second and the running stream length."""
-    return st.batch_ledger(consume_deltas(spark, tables_dir, "batch-sizes"))
+    out = fresh_folder(spark, "batch-sizes")
+    st.await_all([st.start_second_counts(_lines(spark, tables_dir), out)])
+    return st.batch_ledger(st.read_second_counts(spark, out))
 
 
 def batch_item_deltas(spark, tables_dir):
@@ -68,22 +77,22 @@ def stream_bounded_prefix(spark, tables_dir):
 
 def stream_frequencies(spark, tables_dir):
     """Exact in-range frequencies over the whole stream."""
-    return st.stream_frequencies(consume_deltas(spark, tables_dir, "stream-frequencies"))
+    return st.stream_frequencies(consume_item_counts(spark, tables_dir, "stream-frequencies"))
 
 
 def stream_item_totals(spark, tables_dir):
     """Lines, valid lines, in-range items and distinct in-range items of the stream."""
-    return st.stream_totals(consume_deltas(spark, tables_dir, "stream-totals"))
+    return st.stream_totals(consume_item_counts(spark, tables_dir, "stream-totals"))
 
 
 def stream_top_k_items(spark, tables_dir):
     """The 10 most frequent in-range items of the stream, ties kept."""
-    return fq.top_k_items(st.stream_frequencies(consume_deltas(spark, tables_dir, "stream-top-k")), TOP_K)
+    return fq.top_k_items(st.stream_frequencies(consume_item_counts(spark, tables_dir, "stream-top-k")), TOP_K)
 
 
 def stream_second_moments(spark, tables_dir):
     """Exact and sketch-estimated F2 of the in-range stream."""
-    freqs = st.stream_frequencies(consume_deltas(spark, tables_dir, "stream-moments"))
+    freqs = st.stream_frequencies(consume_item_counts(spark, tables_dir, "stream-moments"))
     spec = _spec(spark, tables_dir)
     n = fq.stream_length(freqs)
     f2 = fq.second_moment(freqs)

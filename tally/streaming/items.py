@@ -1,6 +1,15 @@
 """Streaming item statistics over a stream of item lines.
 
-The central query, ``arrival_deltas``, counts every line under the key
+Three stateful aggregates cover the statistics, each with bounded state:
+
+* ``item_counts`` keys lines by ``(kind, item)``: at most the range's size plus
+  two keys, enough for exact frequencies, totals, top-K and second moments;
+* ``second_counts`` keys lines by arrival second under a watermark: the batch
+  ledger and running length;
+* ``arrival_deltas`` keys lines by both, for per-batch item counts and for
+  consuming an exact prefix of whole batches.
+
+``arrival_deltas`` counts every line under the key
 ``(batch_start, kind, item)``: ``batch_start`` is the arrival second, ``kind``
 is ``in_range``, ``other`` (a valid item outside the range) or ``bad`` (a
 malformed line), and ``item`` is the value for in-range items (NULL
@@ -55,6 +64,13 @@ MINUTE_SCHEMA = StructType(
     ]
 )
 
+ITEM_SCHEMA = StructType(
+    [StructField("kind", StringType()), StructField("item", LongType()), StructField("n", LongType())]
+)
+ITEM_KEYS = ["kind", "item"]
+
+SECOND_SCHEMA = StructType([StructField("batch_us", LongType()), StructField("n", LongType())])
+
 HOUR_US = 3_600_000_000
 
 
@@ -68,8 +84,8 @@ def _start(df: DataFrame, sink_path: str, checkpoint: str, schema: StructType, n
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def arrival_deltas(lines: DataFrame, lo: int, hi: int, delay: str = "1 minute") -> DataFrame:
-    """Streaming ``(batch_us, kind, item, n)`` counts per arrival second."""
+def _kinds(lines: DataFrame, lo: int, hi: int) -> DataFrame:
+    """``(received_at, kind, item)``: ``item`` is kept only for in-range items."""
     check_range(lo, hi)
     parsed = parse_item_lines(lines)
     kind = (
@@ -77,12 +93,58 @@ def arrival_deltas(lines: DataFrame, lo: int, hi: int, delay: str = "1 minute")
         .when(F.col("item").between(F.lit(lo), F.lit(hi)), F.lit("in_range"))
         .otherwise(F.lit("other"))
     )
+    return parsed.select("received_at", kind.alias("kind"), F.when(kind == "in_range", F.col("item")).alias("item"))
+
+
+def item_counts(lines: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Streaming ``(kind, item, n)``: running counts per in-range item plus one row per other kind.
+
+    The state holds at most ``hi - lo + 3`` keys, whatever the stream's length.
+    """
+    return _kinds(lines, lo, hi).groupBy("kind", "item").agg(F.count(F.lit(1)).alias("n"))
+
+
+def start_item_counts(lines: DataFrame, out_dir: str, lo: int, hi: int, trigger: dict = None) -> StreamingQuery:
+    return _start(
+        item_counts(lines, lo, hi), f"{out_dir}/items", f"{out_dir}/progress/items", ITEM_SCHEMA,
+        f"items_{abs(hash(out_dir))}", trigger,
+    )
+
+
+def read_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(kind, item, n)`` as stored so far; the same shape as summed deltas."""
+    return latest_snapshot(spark, f"{out_dir}/items", ITEM_KEYS, ITEM_SCHEMA)
+
+
+def second_counts(lines: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Streaming ``(batch_us, n)``: rows per arrival second, state dropped behind the watermark."""
+    return (
+        lines.select(arrival_second(F.col("received_at")).alias("batch_start"))
+        .withWatermark("batch_start", delay)
+        .groupBy("batch_start")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.unix_micros("batch_start").alias("batch_us"), "n")
+    )
+
+
+def start_second_counts(lines: DataFrame, out_dir: str, trigger: dict = None) -> StreamingQuery:
+    return _start(
+        second_counts(lines), f"{out_dir}/seconds", f"{out_dir}/progress/seconds", SECOND_SCHEMA,
+        f"seconds_{abs(hash(out_dir))}", trigger,
+    )
+
+
+def read_second_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(batch_start, n)`` as stored so far."""
+    snap = latest_snapshot(spark, f"{out_dir}/seconds", ["batch_us"], SECOND_SCHEMA)
+    return snap.select(F.timestamp_micros("batch_us").alias("batch_start"), "n")
+
+
+def arrival_deltas(lines: DataFrame, lo: int, hi: int, delay: str = "1 minute") -> DataFrame:
+    """Streaming ``(batch_us, kind, item, n)`` counts per arrival second."""
     return (
-        parsed.select(
-            arrival_second(F.col("received_at")).alias("batch_start"),
-            kind.alias("kind"),
-            F.when(kind == "in_range", F.col("item")).alias("item"),
-        )
+        _kinds(lines, lo, hi)
+        .select(arrival_second(F.col("received_at")).alias("batch_start"), "kind", "item")
         .withWatermark("batch_start", delay)
         .groupBy("batch_start", "kind", "item")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -140,16 +202,16 @@ def batch_item_counts(deltas: DataFrame) -> DataFrame:
     return deltas.where(F.col("kind") == "in_range").select("batch_start", "item", F.col("n").alias("freq"))
 
 
-def stream_frequencies(deltas: DataFrame, batches: DataFrame = None) -> DataFrame:
-    """``(item, freq)`` over all batches, or over the ``batches`` given (a ``batch_start`` table)."""
-    d = batch_item_counts(deltas)
+def stream_frequencies(counts: DataFrame, batches: DataFrame = None) -> DataFrame:
+    """``(item, freq)`` from deltas or item counts; with ``batches``, only over those arrival seconds."""
+    d = counts.where(F.col("kind") == "in_range")
     if batches is not None:
         d = d.join(batches.select("batch_start"), "batch_start", "left_semi")
-    return d.groupBy("item").agg(F.sum("freq").cast("bigint").alias("freq"))
+    return d.groupBy("item").agg(F.sum("n").cast("bigint").alias("freq"))
 
 
 def stream_totals(deltas: DataFrame) -> DataFrame:
-    """``(n_lines, n_valid, n_in_range, n_distinct)`` of the whole stream."""
+    """``(n_lines, n_valid, n_in_range, n_distinct)`` from deltas or item counts."""
     k = F.col("kind")
     return deltas.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_lines"),

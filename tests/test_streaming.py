@@ -73,6 +73,16 @@ def test_stream_equals_batch(spark, n_files):
     assert len(ledger) == seconds
     tot = st.stream_totals(deltas).first()
     assert tot.n_lines == len(rows) and tot.n_in_range == sum(want.values()) and tot.n_distinct == len(want)
+    counts_out = tempfile.mkdtemp(prefix="tally-out-")
+    st.await_all([st.start_item_counts(item_line_stream(spark, src, max_files_per_trigger=1), counts_out, 1, 100)])
+    counts = st.read_item_counts(spark, counts_out)
+    assert {r.item: r.freq for r in st.stream_frequencies(counts).collect()} == want
+    assert tuple(st.stream_totals(counts).first()) == tuple(tot)
+    sec_out = tempfile.mkdtemp(prefix="tally-out-")
+    st.await_all([st.start_second_counts(item_line_stream(spark, src, max_files_per_trigger=1), sec_out)])
+    assert sorted(tuple(r) for r in st.batch_ledger(st.read_second_counts(spark, sec_out)).collect()) == sorted(
+        tuple(r) for r in ledger
+    )
 
 
 def test_restart_and_replay(spark):
