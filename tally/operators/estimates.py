@@ -58,6 +58,21 @@ def color_estimate_runs(simple: DataFrame, colorings: Sequence[Coloring], min_ch
     )
 
 
+def triangles_by_color_runs(simple: DataFrame, colorings: Sequence[Coloring], min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
+    """``(run, color, triangles)``: the same-colour triangles of every colour of every run, zeros kept."""
+    if not colorings:
+        raise ValueError("the number of runs R must be at least 1")
+    colors = colorings[0].colors
+    spark = simple.sparkSession
+    mono = monochromatic_edges_runs(simple, colorings)
+    # every (run, colour) pair, numbered densely
+    groups = spark.range(len(colorings) * colors).select(
+        (F.col("id") / F.lit(colors)).cast("int").alias("run"),
+        F.pmod(F.col("id"), F.lit(colors)).cast("int").alias("color"),
+    )
+    return triangles_by_group(mono, ["run", "color"], groups, min_chunk)
+
+
 def median_estimate(simple: DataFrame, colorings: Sequence[Coloring], min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
     """``(runs, estimate)``: the median of the run estimates (mean of the middle two for even R)."""
     return color_estimate_runs(simple, colorings, min_chunk).agg(

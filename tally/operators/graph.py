@@ -84,7 +84,8 @@ def top_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") ->
     ``rank = 1 + (rows with a strictly larger value)``.  The threshold comes
     from a top-``k`` scan (each task keeps ``k`` rows); ranks are computed on the
     histogram of the at most ``k`` distinct qualifying values, so no task ever
-    holds the tied rows together, however many there are.
+    holds the tied rows together, however many there are.  ``df`` is read
+    three times: pass a written table when it is costly to compute.
     """
     if k < 1:
         raise ValueError(f"K must be at least 1, got {k}")

@@ -71,6 +71,8 @@ def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUN
     """
     by = list(by)
     oriented, hot = oriented_edges(simple, by, min_chunk)
+    # both the adjacency lists and the edge side read the oriented edges: write them once
+    oriented = materialize(oriented, "oriented")
     adj = oriented.groupBy(*by, "u").agg(F.collect_list("v").alias("nu"))
     with_u = oriented.join(adj, by + ["u"])
     with_v = salted_join(

@@ -152,6 +152,11 @@ def triangles_by_color(spark, tables_dir):
     return est.triangles_by_color(simple_edges(spark, tables_dir), coloring(spark, tables_dir))
 
 
+def triangles_by_group(spark, tables_dir):
+    """Same-colour triangles per colour for each of the R = 5 colourings (the per-run t(i))."""
+    return est.triangles_by_color_runs(simple_edges(spark, tables_dir), colorings(spark, tables_dir))
+
+
 def triangles_color_estimate(spark, tables_dir):
     """C^2 times the same-colour triangles of colouring 0."""
     return est.color_estimate(simple_edges(spark, tables_dir), coloring(spark, tables_dir))

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
 from tally.operators import frequency as fq
 from tally.operators import sketch as sk
 from tally.sources.item_text import item_line_quarantine as quarantine
@@ -42,8 +43,10 @@ def range_rows(spark, tables_dir, hi: int = HI, columns=("item",)) -> DataFrame:
     return fq.in_range(stream_rows(spark, tables_dir, columns), LO, hi)
 
 
-def range_freqs(spark, tables_dir, hi: int = HI) -> DataFrame:
-    return fq.frequencies(range_rows(spark, tables_dir, hi))
+def range_freqs(spark, tables_dir, hi: int = HI, reuse: bool = True) -> DataFrame:
+    """In-range frequencies; written once when the caller reads them several times."""
+    freqs = fq.frequencies(range_rows(spark, tables_dir, hi))
+    return materialize(freqs, "frequencies") if reuse else freqs
 
 
 def spec(spark, tables_dir, width: int = WIDTH):
@@ -67,7 +70,7 @@ def item_totals(spark, tables_dir):
 
 def frequency_spectrum(spark, tables_dir):
     """How many in-range items occur exactly f times."""
-    return fq.frequency_spectrum(range_freqs(spark, tables_dir))
+    return fq.frequency_spectrum(range_freqs(spark, tables_dir, reuse=False))
 
 
 def heavy_hitters_exact(spark, tables_dir):

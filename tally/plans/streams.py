@@ -162,3 +162,7 @@ def stream_sketch_job(spark, tables_dir):
     """The end-to-end stream job over ``item_lines`` with D = 5, W = 100, K = 10, T = 10,000,000."""
     out = fresh_folder(spark, "stream-sketch-job")
     return run_stream_sketch_job(spark, _lines(spark, tables_dir), out, _spec(spark, tables_dir), LO, HI, TOP_K, THRESHOLD)
+
+
+# the whole stream pipeline under its report name
+stream_frequency_report = stream_sketch_job

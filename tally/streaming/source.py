@@ -48,6 +48,38 @@ def item_line_stream(spark: SparkSession, folder: str, file_glob: str = None, ma
     return table_stream(spark, folder, ITEM_LINE_SCHEMA, file_glob, max_files_per_trigger)
 
 
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = None) -> DataFrame:
+    """``(seq, received_at, line)`` from text files landing in ``folder``, one item per line.
+
+    A line's arrival time is its file's modification time, which stays the same
+    when a micro-batch is replayed; text carries no sequence number, so ``seq``
+    is NULL.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(folder).select(
+        F.lit(None).cast("bigint").alias("seq"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """``(seq, received_at, line)`` from a TCP text source, stamped on arrival.
+
+    A socket cannot be replayed, so this source gives no exactly-once
+    guarantee; land the lines in files first when that matters.
+    """
+    return (
+        spark.readStream.format("socket")
+        .option("host", host)
+        .option("port", int(port))
+        .load()
+        .select(F.lit(None).cast("bigint").alias("seq"), F.current_timestamp().alias("received_at"), F.col("value").alias("line"))
+    )
+
+
 def floor_to(ts: Column, micros: int) -> Column:
     """``ts`` rounded down to a multiple of ``micros`` since the epoch, in any session time zone."""
     u = F.unix_micros(ts)

@@ -136,3 +136,21 @@ def test_threshold_admits_whole_batches(spark):
     admitted = st.admitted_batches(ledger, 10)
     assert admitted.agg(F.sum("n_items")).first()[0] == 12
     assert st.admitted_batches(ledger, 8).agg(F.sum("n_items")).first()[0] == 8
+
+
+def test_text_files_as_a_stream(spark):
+    from tally.streaming.source import text_line_stream
+
+    src = tempfile.mkdtemp(prefix="tally-text-")
+    # made-up item lines, some malformed
+    for k, body in enumerate(["5\n7\n x \n", "7\r\n+12\n\n", "99999999999999999999\n3\n"]):
+        path = os.path.join(src, f"lines-{k}.txt")
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    out = tempfile.mkdtemp(prefix="tally-out-")
+    st.await_all([st.start_item_counts(text_line_stream(spark, src, max_files_per_trigger=1), out, 1, 100)])
+    counts = st.read_item_counts(spark, out)
+    assert {r.item: r.freq for r in st.stream_frequencies(counts).collect()} == {5: 1, 7: 2, 12: 1, 3: 1}
+    tot = st.stream_totals(counts).first()
+    assert (tot.n_lines, tot.n_valid, tot.n_in_range) == (8, 5, 5)
