@@ -31,11 +31,13 @@ from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, rename_keys, salte
 def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK):
     """``((*by, u, v), hot)``: edges oriented by ``(degree, id)`` and the hub list.
 
-    The degree table is materialised in the checkpoint folder first: it feeds
-    the hub list and both endpoint joins.  The simple graph itself is cheap to
-    recompute from its scan, and within the plan Spark reuses its exchange.
+    The input edges and their degree table are written once to the checkpoint
+    folder first: the edges feed the degrees and both endpoint joins, the
+    degrees feed the hub list and both joins, and the deduplication (or the
+    sampling hashes) upstream of them then runs once.
     """
     by = list(by)
+    simple = materialize(simple, "edges")
     deg = materialize(vertex_degrees(simple, by), "degrees")
     hot = hot_keys(deg, by + ["vertex"], "degree", min_chunk)
     e = salted_join(
