@@ -31,12 +31,6 @@ def monochromatic_edges(simple: DataFrame, coloring: Coloring) -> DataFrame:
     return simple.where(cs == cd).select(cs.alias("color"), "src", "dst")
 
 
-def colorings_table(spark, colorings: Sequence[Coloring]) -> DataFrame:
-    """A tiny ``(run, a, b, colors, prime)`` table, one row per colouring run."""
-    rows = [(j, c.a, c.b, c.colors, c.prime) for j, c in enumerate(colorings)]
-    return spark.createDataFrame(rows, "run INT, a BIGINT, b BIGINT, colors INT, prime BIGINT")
-
-
 def monochromatic_edges_runs(simple: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
     """``(run, color, src, dst)``: the same-colour edges of several colourings in one pass.
 

@@ -14,8 +14,6 @@ spec, which is why the lookups below broadcast it.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,7 +168,3 @@ def sketch_report(freqs: DataFrame, n_items, spec: SketchSpec, lo: int, hi: int,
         f2.alias("f2"),
         F.when(n > 0, f2e).alias("f2_estimate"),
     )
-
-
-def spec_json(spec: SketchSpec) -> str:
-    return json.dumps(spec.to_dict(), sort_keys=True)

@@ -141,7 +141,10 @@ def run_stream_sketch_job(
     deltas_q = st.start_arrival_deltas(lines, out_dir, lo, hi, trigger)
     bad_q = st.start_quarantine(lines, out_dir, trigger)
     st.await_all([deltas_q, bad_q], threshold, counter=deltas_q)
+    # the ledger and the frequencies both read the deltas: resolve the snapshot once
     deltas = st.read_deltas(spark, out_dir)
+    deltas.write.mode("overwrite").parquet(f"{out_dir}/batch_deltas")
+    deltas = spark.read.parquet(f"{out_dir}/batch_deltas")
     ledger = st.batch_ledger(deltas)
     ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
     ledger = spark.read.parquet(f"{out_dir}/ledger")
