@@ -12,7 +12,9 @@ Method (degree-ordered edge iteration):
    at its lowest edge, without emitting any pair of neighbours.
 
 The join that brings ``N+(v)`` to the edges is keyed by ``v``, whose in-degree is
-unbounded for hubs, so it goes through ``salted_join``.  All steps take an
+unbounded for hubs, so it goes through ``salted_join``.  The join that brings
+``N+(u)`` has at most ``sqrt(2m)`` rows per key, but every row carries the
+whole list, so keys whose work ``|N+(u)|^2`` is large are salted too.  All steps take an
 optional group key ``by``: vertices are then ``(*by, vertex)`` and each group is
 an independent graph, which is how colour classes, edge parts and several
 colourings are counted in one plan.
@@ -76,7 +78,11 @@ def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUN
     # both the adjacency lists and the edge side read the oriented edges: write them once
     oriented = materialize(oriented, "oriented")
     adj = oriented.groupBy(*by, "u").agg(F.collect_list("v").alias("nu"))
-    with_u = oriented.join(adj, by + ["u"])
+    # rows per key u are bounded, but each carries N+(u): the work for u grows as |N+(u)|^2
+    out_deg = oriented.groupBy(*by, "u").agg(F.count(F.lit(1)).alias("d"))
+    work = out_deg.select(*by, "u", (F.col("d") * F.col("d")).alias("work"))
+    hot_u = hot_keys(work, by + ["u"], "work", min_chunk * min_chunk)
+    with_u = salted_join(oriented, adj, by + ["u"], hot_u, spread=["v"])
     with_v = salted_join(
         with_u,
         adj.select(*by, F.col("u").alias("v"), F.col("nu").alias("nv")),
