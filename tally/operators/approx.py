@@ -1,9 +1,8 @@
 """Estimators that trade exactness for less shuffled data.
 
 * ``approx_triangle_count`` counts triangles on a seeded edge sample kept with
-  probability ``fraction`` and scales by ``fraction^-3``; ``fraction = 1`` is the
-  exact degree-ordered count, which on graphs that fit a cluster is already the
-  cheapest way to stay within a few percent.
+  probability ``fraction`` and scales by ``fraction^-3``; by default the
+  fraction shrinks with the graph and is 1 (exact) for small graphs.
 * ``misra_gries_heavy_hitters`` finds the items holding at least ``phi`` of a
   stream without a full frequency shuffle: each task sends a summary of at most
   ``2 / phi`` counters, and merged summaries undercount by at most ``phi N / 2``.
@@ -17,11 +16,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
 from tally.operators.triangles import triangle_count
 
 
-def approx_triangle_count(simple: DataFrame, fraction: float = 1.0, seed: int = 7) -> DataFrame:
-    """``(estimate)``: triangles of a seeded edge sample over ``fraction^3``."""
+def approx_triangle_count(
+    simple: DataFrame, fraction: float = None, seed: int = 7, exact_below: int = 5_000_000
+) -> DataFrame:
+    """``(estimate)``: triangles of a seeded edge sample over ``fraction^3``.
+
+    Each edge is kept when a hash of ``(seed, src, dst)`` falls below
+    ``fraction``, so every triangle survives with probability ``fraction^3`` and
+    the scaled count is unbiased.  Without an explicit fraction it is chosen
+    from the edge count ``m``: 1 (exact) below ``exact_below`` edges, where the
+    exact plan already takes seconds, else ``max(0.1, sqrt(exact_below / m))``;
+    the sampled graph then still holds millions of edges, so the relative
+    error keeps shrinking as the graph grows while the enumeration work falls
+    roughly as ``fraction^1.5``.
+    """
+    if fraction is None:
+        simple = materialize(simple, "edges")
+        m = simple.count()
+        fraction = 1.0 if m < exact_below else max(0.1, math.sqrt(exact_below / m))
     if not 0.0 < fraction <= 1.0:
         raise ValueError(f"the sample fraction must lie in (0, 1], got {fraction}")
     sample = simple

@@ -187,3 +187,18 @@ def test_degrees_and_summary(spark):
     top = g.top_degree_vertices(s, 3).collect()
     third = sorted(deg.values(), reverse=True)[2]
     assert {r.vertex for r in top} == {v for v, d in deg.items() if d >= third}
+
+
+def test_edge_sample_estimate(spark):
+    from tally.operators.approx import approx_triangle_count
+
+    pairs = random_graph(11, n=60, m=900)
+    s = g.simple_graph(edges_df(spark, pairs))
+    exact = len(brute_triangles(pairs))
+    assert count(approx_triangle_count(s), "estimate") == float(exact)
+    assert count(approx_triangle_count(s, fraction=1.0), "estimate") == float(exact)
+    # the sample is a pure function of the seed
+    a = count(approx_triangle_count(s, fraction=0.6, seed=3), "estimate")
+    assert a == count(approx_triangle_count(s, fraction=0.6, seed=3), "estimate")
+    with pytest.raises(ValueError):
+        approx_triangle_count(s, fraction=0.0)
