@@ -196,8 +196,9 @@ def edge_trussness(simple: DataFrame, checkpoint=None, max_iterations: int = 10_
     support and repeatedly replace it by the h-index of
     ``min(value of the other two edges)`` over the edge's triangles.  Values only
     fall, and the fixed point is ``trussness - 2``.  Each round is two joins
-    and a grouped h-index over the triangle incidences; rounds stop when no
-    value changes, which one aggregate per round detects.  ``checkpoint`` is a
+    and a grouped h-index over the triangle incidences of the edges that can
+    still change (those sharing a triangle with an edge that moved in the
+    previous round); rounds stop when no value moves.  ``checkpoint`` is a
     function that materialises a DataFrame and cuts its lineage (by default a
     reliable checkpoint in the checkpoint folder); it keeps the plan size
     constant across rounds.
@@ -223,31 +224,46 @@ def edge_trussness(simple: DataFrame, checkpoint=None, max_iterations: int = 10_
     cp = checkpoint or materialize
     inc = cp(inc)
     tau = cp(inc.groupBy("es", "ed").agg(F.count(F.lit(1)).alias("tau")))
+    moved = None
     for _ in range(max_iterations):
+        # an edge's next value depends only on its partners' values: recompute just the
+        # edges that share a triangle with an edge that moved in the previous round
+        work = inc
+        if moved is not None:
+            touched = (
+                inc.join(moved.select(F.col("es").alias("fs"), F.col("ed").alias("fd")), ["fs", "fd"], "left_semi")
+                .unionByName(inc.join(moved.select(F.col("es").alias("gs"), F.col("ed").alias("gd")), ["gs", "gd"], "left_semi"))
+                .select("es", "ed")
+                .distinct()
+            )
+            work = inc.join(touched, ["es", "ed"], "left_semi")
         tf = tau.select(F.col("es").alias("fs"), F.col("ed").alias("fd"), F.col("tau").alias("tf"))
         tg = tau.select(F.col("es").alias("gs"), F.col("ed").alias("gd"), F.col("tau").alias("tg"))
         vals = (
-            inc.join(tf, ["fs", "fd"])
+            work.join(tf, ["fs", "fd"])
             .join(tg, ["gs", "gd"])
             .select("es", "ed", F.least("tf", "tg").alias("val"))
             .groupBy("es", "ed", "val")
             .agg(F.count(F.lit(1)).alias("n"))
         )
         w = Window.partitionBy("es", "ed").orderBy(F.col("val").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        new_tau = (
+        h = (
             vals.select("es", "ed", F.least("val", F.sum("n").over(w)).alias("h"))
             .groupBy("es", "ed")
-            .agg(F.max("h").alias("tau"))
+            .agg(F.max("h").alias("new"))
         )
-        new_tau = cp(new_tau)
-        changed = (
-            new_tau.join(tau.withColumnRenamed("tau", "old"), ["es", "ed"])
-            .where(F.col("tau") != F.col("old"))
-            .limit(1)
-            .count()
+        # the written round carries its own change flag, so no extra job detects the fixed point
+        step = cp(
+            tau.join(h, ["es", "ed"], "left").select(
+                "es",
+                "ed",
+                F.coalesce("new", "tau").alias("tau"),
+                F.coalesce(F.col("new") != F.col("tau"), F.lit(False)).alias("moved"),
+            )
         )
-        tau = new_tau
-        if changed == 0:
+        tau = step.select("es", "ed", "tau")
+        moved = step.where(F.col("moved")).select("es", "ed")
+        if moved.limit(1).count() == 0:
             break
     return simple.join(
         tau.select(F.col("es").alias("src"), F.col("ed").alias("dst"), "tau"), ["src", "dst"], "left"
