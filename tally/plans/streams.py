@@ -70,9 +70,12 @@ def batch_item_deltas(spark, tables_dir):
 
 def stream_bounded_prefix(spark, tables_dir):
     """In-range frequencies of the whole arrival seconds admitted under 10,000,000 rows."""
-    deltas = consume_deltas(spark, tables_dir, "bounded-prefix")
-    admitted = st.admitted_batches(st.batch_ledger(deltas), THRESHOLD)
-    return st.stream_frequencies(deltas, admitted)
+    out = fresh_folder(spark, "bounded-prefix")
+    items_q, bad_q = st.start_item_ingest(_lines(spark, tables_dir), out)
+    st.await_all([items_q, bad_q], THRESHOLD, counter=items_q)
+    ledger, freqs = landed_prefix(spark, out, LO, HI, THRESHOLD)
+    ledger.write.parquet(f"{out}/ledger")
+    return freqs
 
 
 def stream_frequencies(spark, tables_dir):
@@ -116,6 +119,31 @@ def minute_item_counts(spark, tables_dir):
     return st.read_minute_counts(spark, out)
 
 
+def landed_prefix(spark: SparkSession, out_dir: str, lo: int, hi: int, threshold: int):
+    """``(ledger, frequencies)`` of the whole arrival seconds admitted under ``threshold``.
+
+    Reads what ``start_item_ingest`` landed under ``out_dir``: typed items and
+    quarantined lines together are every line, so the ledger counts all of
+    them per arrival second; the frequencies count the in-range items of the
+    admitted seconds.
+    """
+    from tally.streaming.source import arrival_second
+
+    items = spark.read.parquet(f"{out_dir}/items")
+    bad = spark.read.parquet(f"{out_dir}/quarantine")
+    seconds = items.select("received_at").unionByName(bad.select("received_at"))
+    per = seconds.groupBy(arrival_second(F.col("received_at")).alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    ledger = st.batch_ledger(per)
+    admitted = st.admitted_batches(ledger, threshold)
+    kept = fq.in_range(items, lo, hi).withColumn("batch_start", arrival_second(F.col("received_at")))
+    # the admitted seconds form one prefix of the ledger: compare with its last second
+    last = admitted.agg(F.max("batch_start")).scalar()
+    freqs = fq.frequencies(kept.where(F.col("batch_start") <= last))
+    return ledger, freqs
+
+
 def run_stream_sketch_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -129,32 +157,30 @@ def run_stream_sketch_job(
 ) -> DataFrame:
     """Consume a line stream up to ``threshold`` rows and write its statistics under ``out_dir``.
 
-    Writes the batch ledger, the quarantine of malformed lines, the exact
-    frequencies of the admitted prefix, the sketch with its spec, the top-``k``
-    listing with estimates and the one-row report, which it returns.
+    The stream part is stateless: typed items and quarantined lines land with
+    the file sink, whose log commits each micro-batch exactly once, and the
+    queries stop once they have read ``threshold`` rows.  The statistics are
+    then batch jobs over the landed rows: the batch ledger, the exact
+    frequencies of the admitted whole seconds, the sketch with its spec, the
+    top-``k`` listing with estimates and the one-row report, which it returns.
     Restarting with the same ``out_dir`` resumes from the saved progress.
     """
     if spec.depth < 1 or spec.width < 1 or k < 1:
         raise ValueError("D, W and K must be at least 1")
     fq.check_range(lo, hi)
     st.check_spec(spark, out_dir, spec)
-    deltas_q = st.start_arrival_deltas(lines, out_dir, lo, hi, trigger)
-    bad_q = st.start_quarantine(lines, out_dir, trigger)
-    st.await_all([deltas_q, bad_q], threshold, counter=deltas_q)
-    # the ledger and the frequencies both read the deltas: resolve the snapshot once
-    deltas = st.read_deltas(spark, out_dir)
-    deltas.write.mode("overwrite").parquet(f"{out_dir}/batch_deltas")
-    deltas = spark.read.parquet(f"{out_dir}/batch_deltas")
-    ledger = st.batch_ledger(deltas)
+    items_q, bad_q = st.start_item_ingest(lines, out_dir, trigger)
+    st.await_all([items_q, bad_q], threshold, counter=items_q)
+    ledger, freqs = landed_prefix(spark, out_dir, lo, hi, threshold)
     ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
     ledger = spark.read.parquet(f"{out_dir}/ledger")
-    admitted = st.admitted_batches(ledger, threshold)
-    st.stream_frequencies(deltas, admitted).write.mode("overwrite").parquet(f"{out_dir}/frequencies")
+    freqs.write.mode("overwrite").parquet(f"{out_dir}/frequencies")
     freqs = spark.read.parquet(f"{out_dir}/frequencies")
     sketch = sk.count_sketch(freqs, spec, weight="freq")
     sketch.write.mode("overwrite").parquet(f"{out_dir}/sketch")
     sketch = spark.read.parquet(f"{out_dir}/sketch")
     sk.top_k_report(freqs, sketch, spec, k).write.mode("overwrite").parquet(f"{out_dir}/top_k")
+    admitted = st.admitted_batches(ledger, threshold)
     n_items = admitted.agg(F.coalesce(F.sum("n_items"), F.lit(0))).scalar()
     report = sk.sketch_report(freqs, n_items, spec, lo, hi, k, sketch=sketch)
     report.write.mode("overwrite").parquet(f"{out_dir}/report")

@@ -154,3 +154,30 @@ def test_text_files_as_a_stream(spark):
     assert {r.item: r.freq for r in st.stream_frequencies(counts).collect()} == {5: 1, 7: 2, 12: 1, 3: 1}
     tot = st.stream_totals(counts).first()
     assert (tot.n_lines, tot.n_valid, tot.n_in_range) == (8, 5, 5)
+
+
+def test_landed_prefix_admits_whole_seconds(spark):
+    from tally.plans.streams import landed_prefix
+
+    rows = make_lines()
+    src = tempfile.mkdtemp(prefix="tally-src-")
+    write_files(src, rows, 4)
+    out = tempfile.mkdtemp(prefix="tally-out-")
+    st.await_all(list(st.start_item_ingest(item_line_stream(spark, src, max_files_per_trigger=1), out)))
+    df = spark.createDataFrame(rows, "seq BIGINT, received_at TIMESTAMP, line STRING")
+    per_second = sorted(
+        (r.s, r["count"]) for r in df.groupBy(F.date_trunc("second", "received_at").alias("s")).count().collect()
+    )
+    threshold = 250
+    admitted, total = [], 0
+    for second, n in per_second:
+        if total >= threshold:
+            break
+        admitted.append(second)
+        total += n
+    last = admitted[-1]
+    kept = [r for r in rows if r[1].replace(microsecond=0) <= last.replace(tzinfo=timezone.utc)]
+    want, _ = batch_answer(spark, kept)
+    ledger, freqs = landed_prefix(spark, out, 1, 100, threshold)
+    assert {r.item: r.freq for r in freqs.collect()} == want
+    assert ledger.count() == len(per_second)
