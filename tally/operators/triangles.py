@@ -31,7 +31,8 @@ from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, rename_keys, salte
 
 
 def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK):
-    """``((*by, u, v), hot)``: edges oriented by ``(degree, id)`` and the hub list.
+    """``((*by, u, v), hot, max_degree)``: edges oriented by ``(degree, id)``, the hub list,
+    and the largest degree when there is no hub (None otherwise).
 
     The input edges and their degree table are written once to the checkpoint
     folder first: the edges feed the degrees and both endpoint joins, the
@@ -64,7 +65,9 @@ def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK)
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
     )
-    return oriented, hot
+    # with no hub the largest degree is below the chunk; it is only looked up in that case
+    max_degree = deg.agg(F.coalesce(F.max("degree"), F.lit(0))).first()[0] if hot is None else None
+    return oriented, hot, max_degree
 
 
 def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
@@ -74,14 +77,17 @@ def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUN
     Edges closing no triangle may be missing.
     """
     by = list(by)
-    oriented, hot = oriented_edges(simple, by, min_chunk)
+    oriented, hot, max_degree = oriented_edges(simple, by, min_chunk)
     # both the adjacency lists and the edge side read the oriented edges: write them once
     oriented = materialize(oriented, "oriented")
     adj = oriented.groupBy(*by, "u").agg(F.collect_list("v").alias("nu"))
-    # rows per key u are bounded, but each carries N+(u): the work for u grows as |N+(u)|^2
-    out_deg = oriented.groupBy(*by, "u").agg(F.count(F.lit(1)).alias("d"))
-    work = out_deg.select(*by, "u", (F.col("d") * F.col("d")).alias("work"))
-    hot_u = hot_keys(work, by + ["u"], "work", min_chunk * min_chunk)
+    # rows per key u are bounded, but each carries N+(u): the work for u grows as |N+(u)|^2;
+    # out-degrees never exceed degrees, so without a degree of min_chunk no u can be hot
+    hot_u = None
+    if max_degree is None or max_degree >= min_chunk:
+        out_deg = oriented.groupBy(*by, "u").agg(F.count(F.lit(1)).alias("d"))
+        work = out_deg.select(*by, "u", (F.col("d") * F.col("d")).alias("work"))
+        hot_u = hot_keys(work, by + ["u"], "work", min_chunk * min_chunk)
     with_u = salted_join(oriented, adj, by + ["u"], hot_u, spread=["v"])
     with_v = salted_join(
         with_u,

@@ -94,7 +94,7 @@ def test_wheel_hub_bounded_lists(spark):
     pairs = [(0, i) for i in range(1, rim + 1)] + [(i, i % rim + 1) for i in range(1, rim + 1)]
     s = g.simple_graph(edges_df(spark, pairs))
     assert count(tri.triangle_count(s), "triangles") == rim
-    oriented, _ = tri.oriented_edges(s)
+    oriented, _, _ = tri.oriented_edges(s)
     longest = oriented.groupBy("u").count().agg(F.max("count")).first()[0]
     assert longest <= 3
 
