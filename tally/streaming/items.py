@@ -1,28 +1,27 @@
 """Streaming item statistics over a stream of item lines.
 
-Three stateful aggregates cover the statistics, each with bounded state:
+Stateful aggregates, each with bounded state, write their updates to a
+``SnapshotLog``:
 
 * ``item_counts`` keys lines by ``(kind, item)``: at most the range's size plus
   two keys, enough for exact frequencies, totals, top-K and second moments;
 * ``second_counts`` keys lines by arrival second under a watermark: the batch
   ledger and running length;
-* ``arrival_deltas`` keys lines by both, for per-batch item counts and for
-  consuming an exact prefix of whole batches.
-
-``arrival_deltas`` counts every line under the key
-``(batch_start, kind, item)``: ``batch_start`` is the arrival second, ``kind``
-is ``in_range``, ``other`` (a valid item outside the range) or ``bad`` (a
-malformed line), and ``item`` is the value for in-range items (NULL
-otherwise).  Its state is bounded: a watermark on ``batch_start`` drops the
-state of seconds that can no longer change.  Its updates go to a
-``SnapshotLog``.  Every batch statistic of the stream then follows from those
-deltas with ordinary batch plans: the batch ledger and running length, the
-per-batch item counts, the admitted prefix under a threshold, exact
-frequencies, totals, top-K and second moments.  The count sketch is linear, so
-the sketch of any set of batches is the sketch of their summed deltas.
-
-``count_sketch_stream`` keeps a count sketch directly in at most D x W cells of
-state, for streams whose exact frequencies are too many to keep.
+* ``arrival_deltas`` keys lines by both, for stored per-batch item counts that
+  let any prefix of batches be replayed exactly;
+* ``count_sketch_cells`` keeps a count sketch directly in at most D x W cells,
+  for streams whose exact frequencies are too many to keep;
+* ``minute_counts`` counts rows per minute of sending, split into on-time and
+  late rows.
+
+``kind`` is ``in_range``, ``other`` (a valid item outside the range) or ``bad``
+(a malformed line); ``item`` is kept for in-range items only.  The watermark on
+an arrival bucket drops the state of buckets that can no longer change.
+
+``start_item_ingest`` is the stateless alternative: typed items and
+quarantined lines land through the file sink, which commits each micro-batch
+exactly once, and batch jobs aggregate what landed.  It suits jobs that
+consume a bounded prefix and report once.
 """
 
 from __future__ import annotations
