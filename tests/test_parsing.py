@@ -76,3 +76,27 @@ def test_item_reasons(spark):
         10: (0, None),
     }
     assert item_line_quarantine(df).count() == 7
+
+
+def test_text_files_keep_exact_line_numbers_across_splits(spark, tmp_path):
+    from tally.sources.edge_text import read_edge_text
+
+    good = [f"{i},{i + 1}" for i in range(1, 400)]
+    bad = [f"{i},{i * 2}" for i in range(1, 300)]
+    bad[137] = "not an edge"
+    (tmp_path / "good.txt").write_text("\n".join(good) + "\n")
+    (tmp_path / "bad.txt").write_text("\n".join(bad) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        lines = read_edge_text(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 4
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+        edges, rejected = scan_edge_lines(lines)
+        rej = [(r.file_name.rsplit("/", 1)[-1], r.first_bad_line) for r in rejected.collect()]
+        n_edges = edges.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {**{("good.txt", i + 1): t for i, t in enumerate(good)}, **{("bad.txt", i + 1): t for i, t in enumerate(bad)}}
+    assert rej == [("bad.txt", 138)]
+    assert n_edges == len(good)
