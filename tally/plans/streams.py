@@ -35,13 +35,6 @@ def _spec(spark, tables_dir, width: int = WIDTH) -> SketchSpec:
     return load_sketch_spec(read_table(spark, tables_dir, "hash_params"), DEPTH, width)
 
 
-def consume_deltas(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Run the arrival-delta stream over ``item_lines`` and return the stored deltas."""
-    out = fresh_folder(spark, name)
-    st.await_all([st.start_arrival_deltas(_lines(spark, tables_dir), out, LO, HI)])
-    return st.read_deltas(spark, out)
-
-
 def consume_item_counts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Run the item-count stream over ``item_lines`` and return the stored counts."""
     out = fresh_folder(spark, name)
@@ -64,8 +57,22 @@ def stream_batch_sizes(spark, tables_dir):
 
 
 def batch_item_deltas(spark, tables_dir):
-    """Occurrences of each in-range item per arrival second, replayable per prefix."""
-    return st.batch_item_counts(consume_deltas(spark, tables_dir, "item-deltas"))
+    """Occurrences of each in-range item per arrival second, stored so any prefix replays exactly.
+
+    The stream lands typed items once through the file sink; the per-second
+    counts are then one grouped aggregate over the landed rows, written as a
+    table keyed by ``(batch_start, item)``.
+    """
+    from tally.streaming.source import arrival_second
+
+    out = fresh_folder(spark, "item-deltas")
+    st.await_all(list(st.start_item_ingest(_lines(spark, tables_dir), out)))
+    items = fq.in_range(spark.read.parquet(f"{out}/items"), LO, HI)
+    deltas = items.groupBy(arrival_second(F.col("received_at")).alias("batch_start"), "item").agg(
+        F.count(F.lit(1)).alias("freq")
+    )
+    deltas.write.parquet(f"{out}/deltas")
+    return spark.read.parquet(f"{out}/deltas")
 
 
 def stream_bounded_prefix(spark, tables_dir):
