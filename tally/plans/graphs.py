@@ -8,7 +8,6 @@ C = 4 colours or parts, R = 5 colouring runs, part seed 42, K = 20 hubs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally.operators import coloring as col
 from tally.operators import estimates as est
