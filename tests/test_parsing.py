@@ -9,6 +9,7 @@ def lines_df(spark, rows):
 
 
 def test_edge_line_shapes(spark):
+    # made-up lines, many deliberately malformed
     cases = {
         "1, 2": True,
         " +7 ,\t-0003\r": True,
@@ -35,6 +36,7 @@ def test_edge_line_shapes(spark):
 
 
 def test_file_rejected_whole(spark):
+    # made-up files: "b" holds corrupted lines
     rows = [("a", 1, "1,2"), ("a", 2, "2,3"), ("b", 1, "1,2"), ("b", 2, "oops"), ("b", 3, ""), ("c", 1, "5,5")]
     for min_chunk in (200_000, 1):
         edges, rejected = scan_edge_lines(lines_df(spark, rows), min_chunk=min_chunk)
@@ -49,6 +51,7 @@ def test_file_rejected_whole(spark):
 
 
 def test_item_reasons(spark):
+    # made-up item lines, most of them malformed on purpose
     rows = [
         (1, None, "42"),
         (2, None, " +7\r"),
@@ -81,6 +84,7 @@ def test_item_reasons(spark):
 def test_text_files_keep_exact_line_numbers_across_splits(spark, tmp_path):
     from tally.sources.edge_text import read_edge_text
 
+    # made-up edge files; one line of bad.txt is corrupted on purpose
     good = [f"{i},{i + 1}" for i in range(1, 400)]
     bad = [f"{i},{i * 2}" for i in range(1, 300)]
     bad[137] = "not an edge"
