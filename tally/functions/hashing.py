@@ -12,6 +12,7 @@ code generation and need no Python on the executors.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 from typing import Union
 
@@ -69,6 +70,12 @@ class Coloring:
     def color(self, vertex: ColumnOrValue) -> Column:
         return color_of(vertex, self)
 
+    @classmethod
+    def from_seed(cls, seed: int, colors: int, runs: int = 1, prime: int = DEFAULT_PRIME) -> list:
+        """``runs`` reproducible colourings: ``a`` drawn from [1, p-1], ``b`` from [0, p-1]."""
+        rnd = random.Random(seed)
+        return [cls(rnd.randint(1, prime - 1), rnd.randint(0, prime - 1), colors, prime) for _ in range(runs)]
+
 
 def color_of(vertex: ColumnOrValue, coloring: Coloring) -> Column:
     """The INT colour of ``vertex`` under ``coloring``."""
@@ -104,6 +111,16 @@ class SketchSpec:
     def depth(self) -> int:
         return len(self.rows)
 
+    @classmethod
+    def from_seed(cls, seed: int, depth: int, width: int, prime: int = DEFAULT_PRIME) -> "SketchSpec":
+        """A reproducible spec: every coefficient ``a`` from [1, p-1] and ``b`` from [0, p-1]."""
+        rnd = random.Random(seed)
+        rows = tuple(
+            (rnd.randint(1, prime - 1), rnd.randint(0, prime - 1), rnd.randint(1, prime - 1), rnd.randint(0, prime - 1))
+            for _ in range(depth)
+        )
+        return cls(rows, width, prime)
+
     def with_width(self, width: int) -> "SketchSpec":
         return SketchSpec(self.rows, width, self.prime)
 

@@ -135,3 +135,15 @@ def test_heavy_hitters_bounds(spark):
     for parts in (1, 23):
         again = {r.item for r in misra_gries_heavy_hitters(items.repartition(parts), phi=0.01).collect()}
         assert exact <= again and 4 not in again
+
+
+def test_seeded_parameters_are_reproducible():
+    from tally.functions.hashing import Coloring
+
+    assert SketchSpec.from_seed(5, 3, 40) == SketchSpec.from_seed(5, 3, 40)
+    assert SketchSpec.from_seed(5, 3, 40) != SketchSpec.from_seed(6, 3, 40)
+    runs = Coloring.from_seed(9, colors=4, runs=5)
+    assert runs == Coloring.from_seed(9, colors=4, runs=5) and len(runs) == 5
+    assert all(1 <= c.a <= 8190 and 0 <= c.b <= 8190 and c.colors == 4 for c in runs)
+    with pytest.raises(ValueError):
+        Coloring.from_seed(1, colors=0)
