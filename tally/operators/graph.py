@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
+
 
 def edge_count(edges: DataFrame) -> DataFrame:
     """``(n_edges)``: raw rows, counting NULLs, self-loops and repeats alike."""
@@ -108,8 +110,12 @@ def top_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") ->
 
 
 def top_degree_vertices(simple: DataFrame, k: int = 20) -> DataFrame:
-    """``(vertex, degree, rank)`` for vertices at or above the ``k``-th largest degree."""
-    return top_with_ties(vertex_degrees(simple), "degree", k).select("vertex", "degree", "rank")
+    """``(vertex, degree, rank)`` for vertices at or above the ``k``-th largest degree.
+
+    The degree table is read three times, so it is written once first.
+    """
+    degrees = materialize(vertex_degrees(simple), "degrees")
+    return top_with_ties(degrees, "degree", k).select("vertex", "degree", "rank")
 
 
 def wedge_count(simple: DataFrame) -> DataFrame:
