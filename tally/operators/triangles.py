@@ -130,6 +130,11 @@ def triangle_listing(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> D
 
 def triangles_per_vertex(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
     """``(vertex, triangles)`` for every vertex with an edge, zeros included."""
+    return _vertex_triangles(simple, min_chunk).select("vertex", "triangles")
+
+
+def _vertex_triangles(simple: DataFrame, min_chunk: int) -> DataFrame:
+    """``(vertex, degree, triangles)`` for every vertex with an edge."""
     c = closing_vertices(simple, min_chunk=min_chunk)
     n = F.size("common").cast("bigint")
     hits = (
@@ -142,7 +147,7 @@ def triangles_per_vertex(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK)
     return (
         vertex_degrees(simple)
         .join(hits, "vertex", "left")
-        .select("vertex", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+        .select("vertex", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
     )
 
 
@@ -172,8 +177,7 @@ def local_clustering(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> D
     """``(vertex, degree, triangles, clustering)``; clustering is NULL below degree 2."""
     d = F.col("degree")
     return (
-        vertex_degrees(simple)
-        .join(triangles_per_vertex(simple, min_chunk), "vertex")
+        _vertex_triangles(simple, min_chunk)
         .select(
             "vertex",
             "degree",
