@@ -202,3 +202,27 @@ def test_edge_sample_estimate(spark):
     assert a == count(approx_triangle_count(s, fraction=0.6, seed=3), "estimate")
     with pytest.raises(ValueError):
         approx_triangle_count(s, fraction=0.0)
+
+
+def test_results_ignore_row_order_and_partitioning(spark):
+    from tally.operators import frequency as fq
+    from tally.operators import sketch as sk
+    from tally.functions.hashing import SketchSpec
+
+    pairs = random_graph(13, n=50, m=400)
+    base = edges_df(spark, pairs)
+    shuffled = edges_df(spark, list(reversed(pairs))).repartition(11)
+    a = sorted(tuple(r) for r in tri.triangle_listing(g.simple_graph(base)).collect())
+    b = sorted(tuple(r) for r in tri.triangle_listing(g.simple_graph(shuffled)).collect())
+    assert a == b
+    assert count(est.median_estimate(g.simple_graph(base), COLORINGS), "estimate") == count(
+        est.median_estimate(g.simple_graph(shuffled), COLORINGS), "estimate"
+    )
+    items = spark.createDataFrame([(v,) for v, _ in pairs if v is not None], "item BIGINT")
+    spec = SketchSpec.from_seed(3, 3, 16)
+    one = sorted(tuple(r) for r in sk.count_sketch(items.coalesce(1), spec).collect())
+    many = sorted(tuple(r) for r in sk.count_sketch(items.repartition(9), spec).collect())
+    assert one == many
+    assert sorted(tuple(r) for r in fq.frequencies(items.coalesce(1)).collect()) == sorted(
+        tuple(r) for r in fq.frequencies(items.repartition(5)).collect()
+    )
