@@ -211,3 +211,9 @@ def judge_documents(
     )
     joined = measured.join(cutoffs, F.col(at) == F.col(f"{at}_of"), "left")
     return joined.select(*carried, verdict.alias(name))
+
+
+def keep_documents(docs: DataFrame, labels: DataFrame, **risk: float) -> DataFrame:
+    """The rows of ``docs`` that pass all rules."""
+    name = unused_name(docs.columns, "quality")
+    return judge_documents(docs, labels, **risk).where(F.col(name)["kept"]).select(*docs.columns)
