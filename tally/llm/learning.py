@@ -79,4 +79,5 @@ def map_texts(docs: DataFrame, columns: list[str], make: Callable[[], Callable[[
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], [str(i) for i in range(len(columns) + len(made))])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
-    return docs.select(*columns, F.col("text").cast("string")).mapInArrow(run, ", ".join(x for x in (kept, schema) if x))
+    given = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)]
+    return docs.select(*given, F.col("text").cast("string").alias("whole")).mapInArrow(run, ", ".join(x for x in (kept, schema) if x))

@@ -24,8 +24,8 @@ BUCKETS = 1 << 14
 #: Labelled documents per domain that the classifier is fitted to at most, on average.
 ROWS_PER_DOMAIN = 1_000
 STEPS = 80
-#: Steps end when every total is within this share of the target total, or when a step gains less than this share.
-TOLERANCE = 1e-3
+#: Steps end when every domain is within TOLERANCE of the target total, or when a step lowers the squared error by less than GAIN.
+TOLERANCE, GAIN = 1e-3, 0.05
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ def fit_rates(members: DataFrame, mix: str, targets: list[float], least: float)
     while True:
         gap = (have - want) / np.maximum(own, 1)
         loss = float((gap**2 * own).sum())
-        if np.abs(have - want).max() <= TOLERANCE * want.sum() or loss > (1 - TOLERANCE) * last:
+        if np.abs(have - want).max() <= TOLERANCE * want.sum() or loss > (1 - GAIN) * last:
             return steps
         last = loss
         steps.append(gap.tolist())
