@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
 from tally.llm.decontamination import benchmark_matches
 from tally.llm.factorization import quality
+from tally.llm.line_runs import repeated_runs
 from tally.llm.mixing import mixing_rates
 from tally.llm.personal_data import EXACT, listed, personal_data
 from tally.llm.quality_rules import judge_documents
@@ -99,3 +101,10 @@ def language_mix(spark, tables_dir):
     """How often each document is wanted for the target shares of languages."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
     return mixing_rates(docs, LANGUAGE_TARGETS, ["doc_id"]).select("doc_id", "mix.*")
+
+
+def repeated_line_runs(spark, tables_dir):
+    """Runs of lines in each document that repeat an earlier one."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    return repeated_runs(numbered).drop("row")
