@@ -1,43 +1,21 @@
-"""Estimators that trade exactness for less shuffled data.
-
-* ``approx_triangle_count`` counts triangles on a seeded edge sample kept with
-  probability ``fraction`` and scales by ``fraction^-3``; by default the
-  fraction shrinks with the graph and is 1 (exact) for small graphs.
-* ``misra_gries_heavy_hitters`` finds the items holding at least ``phi`` of a
-  stream without a full frequency shuffle: each task sends a summary of at most
-  ``2 / phi`` counters, and merged summaries undercount by at most ``phi N / 2``.
-"""
+"""Quick answers within a stated margin: triangles from an edge sample, and frequent items."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.checkpoint import materialize
 from tally.operators.triangles import triangle_count
 
 
-def approx_triangle_count(
-    simple: DataFrame, fraction: float = None, seed: int = 7, exact_below: int = 5_000_000
-) -> DataFrame:
+def approx_triangle_count(simple: DataFrame, fraction: float = 1.0, seed: int = 7) -> DataFrame:
     """``(estimate)``: triangles of a seeded edge sample over ``fraction^3``.
 
     Each edge is kept when a hash of ``(seed, src, dst)`` falls below
     ``fraction``, so every triangle survives with probability ``fraction^3`` and
-    the scaled count is unbiased.  Without an explicit fraction it is chosen
-    from the edge count ``m``: 1 (exact) below ``exact_below`` edges, where the
-    exact plan already takes seconds, else ``max(0.1, sqrt(exact_below / m))``;
-    the sampled graph then still holds millions of edges, so the relative
-    error keeps shrinking as the graph grows while the enumeration work falls
-    roughly as ``fraction^1.5``.
+    the scaled count is unbiased.  The default keeps all edges and is exact; how
+    far a smaller fraction may stray depends on the number of triangles.
     """
-    if fraction is None:
-        simple = materialize(simple, "edges")
-        m = simple.count()
-        fraction = 1.0 if m < exact_below else max(0.1, math.sqrt(exact_below / m))
     if not 0.0 < fraction <= 1.0:
         raise ValueError(f"the sample fraction must lie in (0, 1], got {fraction}")
     sample = simple
@@ -49,46 +27,10 @@ def approx_triangle_count(
     return triangle_count(sample).select((F.col("triangles").cast("double") * F.lit(scale)).alias("estimate"))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf["item"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or len(counts) == 0:
-            return
-        if len(counts) > counters:
-            top = counts.nlargest(counters + 1)
-            cut = top.iloc[-1]
-            counts = top.iloc[:counters] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"item": counts.index.astype("int64"), "count": counts.values.astype("int64")})
-
-    return summarize
-
-
-def misra_gries_heavy_hitters(items: DataFrame, phi: float = 0.01) -> DataFrame:
-    """``(item)``: every item with at least ``phi`` of the rows, and none below ``phi / 2``.
-
-    Each task reduces its rows to a Misra-Gries summary of ``k = ceil(2 / phi) - 1``
-    counters (exact local counts, minus the ``(k+1)``-th largest); the summaries
-    are added per item with a partial aggregate and reduced once more the same
-    way.  Summaries merge this way with total undercount at most
-    ``N / (k + 1) <= phi * N / 2``, so reporting counters of at least
-    ``phi * N / 2`` keeps every item at or above ``phi`` and none below
-    ``phi / 2``.  Only ``k`` rows per task cross the shuffle.
-    """
+def frequent_items(items: DataFrame, phi: float = 0.01) -> DataFrame:
+    """``(item)``: the items that make up at least ``phi`` of the rows with an item."""
     if not 0.0 < phi <= 1.0:
         raise ValueError(f"phi must lie in (0, 1], got {phi}")
-    k = max(1, int(math.ceil(2.0 / phi)) - 1)
-    rows = items.select("item").where(F.col("item").isNotNull())
-    n = rows.agg(F.count(F.lit(1)).cast("bigint")).scalar()
-    merged = (
-        rows.mapInPandas(_misra_gries(k), "item BIGINT, count BIGINT")
-        .groupBy("item")
-        .agg(F.sum("count").alias("count"))
-    )
-    cut = merged.select("count").orderBy(F.col("count").desc()).limit(k + 1)
-    # the (k+1)-th largest counter, or 0 when there are at most k counters
-    kth = cut.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
-    return merged.where((F.col("count") - kth) >= F.lit(phi / 2.0) * n).select("item")
+    counts = items.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("count"))
+    n = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= F.lit(phi) * n).select("item")

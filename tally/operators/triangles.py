@@ -199,7 +199,7 @@ def global_transitivity(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -
     )
 
 
-def edge_trussness(simple: DataFrame, checkpoint=None, max_iterations: int = 10_000, min_chunk: int = DEFAULT_MIN_CHUNK):
+def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_MIN_CHUNK):
     """``(src, dst, trussness)``: the largest ``k`` whose k-truss holds the edge.
 
     Uses the local h-index iteration (Sariyüce et al.): start from each edge's
@@ -235,7 +235,7 @@ def edge_trussness(simple: DataFrame, checkpoint=None, max_iterations: int = 10_
     inc = cp(inc)
     tau = cp(inc.groupBy("es", "ed").agg(F.count(F.lit(1)).alias("tau")))
     moved = None
-    for _ in range(max_iterations):
+    while True:
         # an edge's next value depends only on its partners' values: recompute just the
         # edges that share a triangle with an edge that moved in the previous round
         work = inc

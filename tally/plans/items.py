@@ -95,9 +95,9 @@ def approx_distinct_items(spark, tables_dir):
 
 def approx_heavy_hitters(spark, tables_dir):
     """Items above 1% of the in-range stream, from merged Misra-Gries summaries."""
-    from tally.operators.approx import misra_gries_heavy_hitters
+    from tally.operators.approx import frequent_items
 
-    return misra_gries_heavy_hitters(range_rows(spark, tables_dir), PHI)
+    return frequent_items(range_rows(spark, tables_dir), PHI)
 
 
 def count_sketch_build(spark, tables_dir):

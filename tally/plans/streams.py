@@ -19,16 +19,18 @@ from tally.checkpoint import fresh_folder
 from tally.sources.params import load_sketch_spec
 from tally.sources.tables import read_table
 from tally.streaming import items as st
-from tally.streaming.source import STREAM_ITEM_SCHEMA, item_line_stream, table_stream
+from tally.streaming.source import ITEM_LINE_SCHEMA, STREAM_ITEM_SCHEMA, arrival_second, stored_table_stream
 
 LO, HI = 1, 10000
 DEPTH, WIDTH = 5, 100
 TOP_K = 10
 THRESHOLD = 10_000_000
+#: Files of a bounded job's micro-batch, so that it stops soon after the threshold.
+FILES_PER_BATCH = 8
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return item_line_stream(spark, tables_dir, file_glob="item_lines.parquet")
+def _lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = None) -> DataFrame:
+    return stored_table_stream(spark, tables_dir, "item_lines", ITEM_LINE_SCHEMA, max_files_per_trigger)
 
 
 def _spec(spark, tables_dir, width: int = WIDTH) -> SketchSpec:
@@ -43,10 +45,10 @@ def consume_item_counts(spark: SparkSession, tables_dir: str, name: str) -> Data
 
 
 def item_stream_scan(spark, tables_dir):
-    """Typed items of the line stream; malformed lines go to a quarantine table."""
+    """Typed items of the line stream; malformed lines land beside them with a reason."""
     out = fresh_folder(spark, "item-ingest")
-    st.await_all(st.start_item_ingest(_lines(spark, tables_dir), out))
-    return spark.read.parquet(f"{out}/items").select("seq", "received_at", "item")
+    st.await_all([st.start_item_ingest(_lines(spark, tables_dir), out)])
+    return valid_landed(spark, out)
 
 
 def stream_batch_sizes(spark, tables_dir):
@@ -63,11 +65,9 @@ def batch_item_deltas(spark, tables_dir):
     counts are then one grouped aggregate over the landed rows, written as a
     table keyed by ``(batch_start, item)``.
     """
-    from tally.streaming.source import arrival_second
-
     out = fresh_folder(spark, "item-deltas")
-    st.await_all(list(st.start_item_ingest(_lines(spark, tables_dir), out)))
-    items = fq.in_range(spark.read.parquet(f"{out}/items"), LO, HI)
+    st.await_all([st.start_item_ingest(_lines(spark, tables_dir), out)])
+    items = fq.in_range(valid_landed(spark, out), LO, HI)
     deltas = items.groupBy(arrival_second(F.col("received_at")).alias("batch_start"), "item").agg(
         F.count(F.lit(1)).alias("freq")
     )
@@ -78,8 +78,8 @@ def batch_item_deltas(spark, tables_dir):
 def stream_bounded_prefix(spark, tables_dir):
     """In-range frequencies of the whole arrival seconds admitted under 10,000,000 rows."""
     out = fresh_folder(spark, "bounded-prefix")
-    items_q, bad_q = st.start_item_ingest(_lines(spark, tables_dir), out)
-    st.await_all([items_q, bad_q], THRESHOLD, counter=items_q)
+    ingest = st.start_item_ingest(_lines(spark, tables_dir, FILES_PER_BATCH), out)
+    st.await_all([ingest], lambda: st.prefix_is_complete(spark, out, THRESHOLD))
     ledger, freqs = landed_prefix(spark, out, LO, HI, THRESHOLD)
     ledger.write.parquet(f"{out}/ledger")
     return freqs
@@ -121,27 +121,25 @@ def stream_count_sketch(spark, tables_dir):
 def minute_item_counts(spark, tables_dir):
     """Per minute of sending: on-time rows, on-time in-range rows and late rows."""
     out = fresh_folder(spark, "minute-counts")
-    items = table_stream(spark, tables_dir, STREAM_ITEM_SCHEMA, file_glob="stream_items.parquet")
+    items = stored_table_stream(spark, tables_dir, "stream_items", STREAM_ITEM_SCHEMA)
     st.await_all([st.start_minute_counts(items, out, LO, HI)])
     return st.read_minute_counts(spark, out)
 
 
+def valid_landed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(seq, received_at, item)`` of the valid lines that ``start_item_ingest`` landed."""
+    return st.landed_lines(spark, out_dir).where("reason is null").select("seq", "received_at", "item")
+
+
 def landed_prefix(spark: SparkSession, out_dir: str, lo: int, hi: int, threshold: int):
     """``(ledger, frequencies)`` of the whole arrival seconds admitted under ``threshold``.
 
-    Reads what ``start_item_ingest`` landed under ``out_dir``: typed items and
-    quarantined lines together are every line, so the ledger counts all of
-    them per arrival second; the frequencies count the in-range items of the
+    Reads what ``start_item_ingest`` landed under ``out_dir``: the ledger counts
+    all lines per arrival second, the frequencies count the in-range items of the
     admitted seconds.
     """
-    from tally.streaming.source import arrival_second
-
-    items = spark.read.parquet(f"{out_dir}/items")
-    bad = spark.read.parquet(f"{out_dir}/quarantine")
-    seconds = items.select("received_at").unionByName(bad.select("received_at"))
-    per = seconds.groupBy(arrival_second(F.col("received_at")).alias("batch_start")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    items = valid_landed(spark, out_dir)
+    per = st.second_counts(st.landed_lines(spark, out_dir))
     ledger = st.batch_ledger(per)
     admitted = st.admitted_batches(ledger, threshold)
     kept = fq.in_range(items, lo, hi).withColumn("batch_start", arrival_second(F.col("received_at")))
@@ -164,9 +162,9 @@ def run_stream_sketch_job(
 ) -> DataFrame:
     """Consume a line stream up to ``threshold`` rows and write its statistics under ``out_dir``.
 
-    The stream part is stateless: typed items and quarantined lines land with
-    the file sink, whose log commits each micro-batch exactly once, and the
-    queries stop once they have read ``threshold`` rows.  The statistics are
+    The stream part is stateless: all lines land with the file sink, whose log
+    commits each micro-batch exactly once, and the query stops once a second
+    after the last admitted one has landed.  The statistics are
     then batch jobs over the landed rows: the batch ledger, the exact
     frequencies of the admitted whole seconds, the sketch with its spec, the
     top-``k`` listing with estimates and the one-row report, which it returns.
@@ -176,8 +174,9 @@ def run_stream_sketch_job(
         raise ValueError("D, W and K must be at least 1")
     fq.check_range(lo, hi)
     st.check_spec(spark, out_dir, spec)
-    items_q, bad_q = st.start_item_ingest(lines, out_dir, trigger)
-    st.await_all([items_q, bad_q], threshold, counter=items_q)
+    if not st.prefix_is_complete(spark, out_dir, threshold):
+        ingest = st.start_item_ingest(lines, out_dir, trigger)
+        st.await_all([ingest], lambda: st.prefix_is_complete(spark, out_dir, threshold))
     ledger, freqs = landed_prefix(spark, out_dir, lo, hi, threshold)
     ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
     ledger = spark.read.parquet(f"{out_dir}/ledger")
@@ -197,7 +196,7 @@ def run_stream_sketch_job(
 def stream_sketch_job(spark, tables_dir):
     """The end-to-end stream job over ``item_lines`` with D = 5, W = 100, K = 10, T = 10,000,000."""
     out = fresh_folder(spark, "stream-sketch-job")
-    return run_stream_sketch_job(spark, _lines(spark, tables_dir), out, _spec(spark, tables_dir), LO, HI, TOP_K, THRESHOLD)
+    return run_stream_sketch_job(spark, _lines(spark, tables_dir, FILES_PER_BATCH), out, _spec(spark, tables_dir), LO, HI, TOP_K, THRESHOLD)
 
 
 # the whole stream pipeline under its report name

@@ -1,12 +1,12 @@
 """Streaming item statistics over a stream of item lines.
 
-Stateful aggregates, each with bounded state, write their updates to a
-``SnapshotLog``:
+Stateful aggregates keep their state in the checkpoint, where it is read back
+as a table with Spark's state store reader:
 
 * ``item_counts`` keys lines by ``(kind, item)``: at most the range's size plus
   two keys, enough for exact frequencies, totals, top-K and second moments;
-* ``second_counts`` keys lines by arrival second under a watermark: the batch
-  ledger and running length;
+* ``second_counts`` keys lines by arrival second: the batch ledger and running
+  length;
 * ``arrival_deltas`` keys lines by both, for stored per-batch item counts that
   let any prefix of batches be replayed exactly;
 * ``count_sketch_cells`` keeps a count sketch directly in at most D x W cells,
@@ -15,11 +15,11 @@ Stateful aggregates, each with bounded state, write their updates to a
   late rows.
 
 ``kind`` is ``in_range``, ``other`` (a valid item outside the range) or ``bad``
-(a malformed line); ``item`` is kept for in-range items only.  The watermark on
-an arrival bucket drops the state of buckets that can no longer change.
+(a malformed line); ``item`` is kept for in-range items only.  No watermark is
+set: it would discard rows that files out of arrival order bring late.
 
-``start_item_ingest`` is the stateless alternative: typed items and
-quarantined lines land through the file sink, which commits each micro-batch
+``start_item_ingest`` is the stateless alternative: typed items and malformed
+lines land together through the file sink, which commits each micro-batch
 exactly once, and batch jobs aggregate what landed.  It suits jobs that
 consume a bounded prefix and report once.
 """
@@ -31,56 +31,26 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tally.functions.hashing import SketchSpec, sketch_bucket, sketch_sign
 from tally.operators.frequency import check_range
 from tally.sources.item_text import parse_item_lines
-from tally.streaming.sink import SnapshotLog, latest_snapshot
-from tally.streaming.source import arrival_second, floor_to, minute_of
-
-DELTA_SCHEMA = StructType(
-    [
-        StructField("batch_us", LongType()),
-        StructField("kind", StringType()),
-        StructField("item", LongType()),
-        StructField("n", LongType()),
-    ]
-)
-DELTA_KEYS = ["batch_us", "kind", "item"]
-
-CELL_SCHEMA = StructType(
-    [StructField("row_id", LongType()), StructField("bucket", LongType()), StructField("counter", LongType())]
-)
-
-MINUTE_SCHEMA = StructType(
-    [
-        StructField("arrival_us", LongType()),
-        StructField("minute_us", LongType()),
-        StructField("n_items", LongType()),
-        StructField("n_in_range", LongType()),
-        StructField("n_late", LongType()),
-    ]
-)
-
-ITEM_SCHEMA = StructType(
-    [StructField("kind", StringType()), StructField("item", LongType()), StructField("n", LongType())]
-)
-ITEM_KEYS = ["kind", "item"]
-
-SECOND_SCHEMA = StructType([StructField("batch_us", LongType()), StructField("n", LongType())])
+from tally.streaming.source import arrival_second, floor_to, minute_of, path_status
 
 HOUR_US = 3_600_000_000
 
 
-def _start(df: DataFrame, sink_path: str, checkpoint: str, schema: StructType, name: str, trigger: dict) -> StreamingQuery:
-    w = (
-        df.writeStream.outputMode("update")
-        .foreach(SnapshotLog(sink_path, schema))
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+def _start(df: DataFrame, checkpoint: str, trigger: dict = None) -> StreamingQuery:
+    """Keep an aggregate up to date in the state of ``checkpoint``; nothing else is written."""
+    stream = df.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return stream.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def stored_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The state of an aggregate started by ``_start``, as columns ``keys`` and ``values`` (both in DDL form)."""
+    state = spark.read.format("statestore").load(checkpoint)
+    named = lambda column, ddl: F.col(column).cast(f"struct<{ddl}>").alias(column)
+    return state.select(named("key", keys), named("value", values)).select("key.*", "value.*")
 
 
 def _kinds(lines: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -104,65 +74,42 @@ def item_counts(lines: DataFrame, lo: int, hi: int) -> DataFrame:
 
 
 def start_item_counts(lines: DataFrame, out_dir: str, lo: int, hi: int, trigger: dict = None) -> StreamingQuery:
-    return _start(
-        item_counts(lines, lo, hi), f"{out_dir}/items", f"{out_dir}/progress/items", ITEM_SCHEMA,
-        f"items_{abs(hash(out_dir))}", trigger,
-    )
+    return _start(item_counts(lines, lo, hi), f"{out_dir}/progress/items", trigger)
 
 
 def read_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(kind, item, n)`` as stored so far; the same shape as summed deltas."""
-    return latest_snapshot(spark, f"{out_dir}/items", ITEM_KEYS, ITEM_SCHEMA)
+    return stored_state(spark, f"{out_dir}/progress/items", "kind: string, item: bigint", "n: bigint")
 
 
-def second_counts(lines: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Streaming ``(batch_us, n)``: rows per arrival second, state dropped behind the watermark."""
-    return (
-        lines.select(arrival_second(F.col("received_at")).alias("batch_start"))
-        .withWatermark("batch_start", delay)
-        .groupBy("batch_start")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.unix_micros("batch_start").alias("batch_us"), "n")
-    )
+def second_counts(lines: DataFrame) -> DataFrame:
+    """Streaming ``(batch_start, n)``: rows per arrival second."""
+    return lines.groupBy(arrival_second(F.col("received_at")).alias("batch_start")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_second_counts(lines: DataFrame, out_dir: str, trigger: dict = None) -> StreamingQuery:
-    return _start(
-        second_counts(lines), f"{out_dir}/seconds", f"{out_dir}/progress/seconds", SECOND_SCHEMA,
-        f"seconds_{abs(hash(out_dir))}", trigger,
-    )
+    return _start(second_counts(lines), f"{out_dir}/progress/seconds", trigger)
 
 
 def read_second_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(batch_start, n)`` as stored so far."""
-    snap = latest_snapshot(spark, f"{out_dir}/seconds", ["batch_us"], SECOND_SCHEMA)
-    return snap.select(F.timestamp_micros("batch_us").alias("batch_start"), "n")
+    return stored_state(spark, f"{out_dir}/progress/seconds", "batch_start: timestamp", "n: bigint")
 
 
-def arrival_deltas(lines: DataFrame, lo: int, hi: int, delay: str = "1 minute") -> DataFrame:
-    """Streaming ``(batch_us, kind, item, n)`` counts per arrival second."""
-    return (
-        _kinds(lines, lo, hi)
-        .select(arrival_second(F.col("received_at")).alias("batch_start"), "kind", "item")
-        .withWatermark("batch_start", delay)
-        .groupBy("batch_start", "kind", "item")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.unix_micros("batch_start").alias("batch_us"), "kind", "item", "n")
-    )
+def arrival_deltas(lines: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Streaming ``(batch_start, kind, item, n)`` counts per arrival second."""
+    second = arrival_second(F.col("received_at")).alias("batch_start")
+    return _kinds(lines, lo, hi).groupBy(second, "kind", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_arrival_deltas(lines: DataFrame, out_dir: str, lo: int, hi: int, trigger: dict = None) -> StreamingQuery:
-    """Run ``arrival_deltas`` into ``out_dir/deltas``, progress in ``out_dir/progress/deltas``."""
-    return _start(
-        arrival_deltas(lines, lo, hi), f"{out_dir}/deltas", f"{out_dir}/progress/deltas", DELTA_SCHEMA,
-        f"deltas_{abs(hash(out_dir))}", trigger,
-    )
+    return _start(arrival_deltas(lines, lo, hi), f"{out_dir}/progress/deltas", trigger)
 
 
 def read_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(batch_start, kind, item, n)`` as stored so far."""
-    d = latest_snapshot(spark, f"{out_dir}/deltas", DELTA_KEYS, DELTA_SCHEMA)
-    return d.select(F.timestamp_micros("batch_us").alias("batch_start"), "kind", "item", "n")
+    keys = "batch_start: timestamp, kind: string, item: bigint"
+    return stored_state(spark, f"{out_dir}/progress/deltas", keys, "n: bigint")
 
 
 def running_total(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
@@ -241,10 +188,7 @@ def check_spec(spark: SparkSession, out_dir: str, spec: SketchSpec) -> None:
     """Store the sketch spec beside the sketch on the first run; refuse a different one later."""
     path = f"{out_dir}/spec"
     text = json.dumps(spec.to_dict(), sort_keys=True)
-    try:
-        saved = [r["spec"] for r in spark.read.schema("spec STRING").json(path).collect()]
-    except Exception:
-        saved = []
+    saved = [r["spec"] for r in spark.read.schema("spec STRING").json(path).collect()] if path_status(spark, path) else []
     if saved:
         if saved[0] != text:
             raise ValueError(f"the sketch in {out_dir} was built with {saved[0]}, not {text}; refusing to resume")
@@ -253,19 +197,16 @@ def check_spec(spark: SparkSession, out_dir: str, spec: SketchSpec) -> None:
 
 
 def start_count_sketch(spark: SparkSession, lines: DataFrame, out_dir: str, spec: SketchSpec, lo: int, hi: int, trigger: dict = None) -> StreamingQuery:
-    """Run the bounded-state sketch into ``out_dir/sketch``; checks the stored spec first."""
+    """Run the bounded-state sketch, its cells in the state of ``out_dir/progress/sketch``; checks the stored spec first."""
     check_spec(spark, out_dir, spec)
-    return _start(
-        count_sketch_cells(lines, spec, lo, hi), f"{out_dir}/sketch", f"{out_dir}/progress/sketch", CELL_SCHEMA,
-        f"sketch_{abs(hash(out_dir))}", trigger,
-    )
+    return _start(count_sketch_cells(lines, spec, lo, hi), f"{out_dir}/progress/sketch", trigger)
 
 
 def read_sketch(spark: SparkSession, out_dir: str, spec: SketchSpec) -> DataFrame:
     """All D x W cells of the stored sketch, zeros included."""
     from tally.operators.sketch import sketch_grid
 
-    cells = latest_snapshot(spark, f"{out_dir}/sketch", ["row_id", "bucket"], CELL_SCHEMA)
+    cells = stored_state(spark, f"{out_dir}/progress/sketch", "row_id: bigint, bucket: bigint", "counter: bigint")
     return (
         sketch_grid(spark, spec)
         .join(cells.select(F.col("row_id").cast("int"), F.col("bucket").cast("int"), "counter"), ["row_id", "bucket"], "left")
@@ -273,119 +214,83 @@ def read_sketch(spark: SparkSession, out_dir: str, spec: SketchSpec) -> DataFram
     )
 
 
-def minute_counts(items: DataFrame, lo: int, hi: int, grace_minutes: int = 2, delay: str = "2 minutes") -> DataFrame:
+def minute_counts(items: DataFrame, lo: int, hi: int, grace_minutes: int = 2) -> DataFrame:
     """Streaming per-minute counts by send time, split into on-time and late rows.
 
     A row belongs to the minute of its ``sent_at``; it is late when it arrives at
-    or after that minute's end plus ``grace_minutes``.  The state key includes
-    the arrival minute, and the watermark on it discards the state of arrival
-    minutes that have closed; the stored updates are summed per send minute.
+    or after that minute's end plus ``grace_minutes``.
     """
     check_range(lo, hi)
-    x = items.where(F.col("item").isNotNull())
     minute = minute_of(F.col("sent_at"))
     bound = F.timestamp_micros(F.unix_micros(minute) + F.lit((grace_minutes + 1) * 60_000_000))
-    late = F.col("received_at") >= bound
+    late, inside = F.col("received_at") >= bound, F.col("item").between(F.lit(lo), F.lit(hi))
     return (
-        x.select(
-            minute_of(F.col("received_at")).alias("arrival"),
-            minute.alias("minute"),
-            late.alias("late"),
-            F.col("item").between(F.lit(lo), F.lit(hi)).alias("inside"),
-        )
-        .withWatermark("arrival", delay)
-        .groupBy("arrival", "minute")
-        .agg(
-            F.count_if(~F.col("late")).alias("n_items"),
-            F.count_if(~F.col("late") & F.col("inside")).alias("n_in_range"),
-            F.count_if(F.col("late")).alias("n_late"),
-        )
-        .select(F.unix_micros("arrival").alias("arrival_us"), F.unix_micros("minute").alias("minute_us"), "n_items", "n_in_range", "n_late")
+        items.where(F.col("item").isNotNull())
+        .groupBy(minute.alias("minute_start"))
+        .agg(F.count_if(~late).alias("n_items"), F.count_if(~late & inside).alias("n_in_range"), F.count_if(late).alias("n_late"))
     )
 
 
 def start_minute_counts(items: DataFrame, out_dir: str, lo: int, hi: int, trigger: dict = None) -> StreamingQuery:
-    return _start(
-        minute_counts(items, lo, hi), f"{out_dir}/minutes", f"{out_dir}/progress/minutes", MINUTE_SCHEMA,
-        f"minutes_{abs(hash(out_dir))}", trigger,
-    )
+    return _start(minute_counts(items, lo, hi), f"{out_dir}/progress/minutes", trigger)
 
 
 def read_minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(minute_start, n_items, n_in_range, n_late)`` summed over arrival minutes."""
-    snap = latest_snapshot(spark, f"{out_dir}/minutes", ["arrival_us", "minute_us"], MINUTE_SCHEMA)
-    return snap.groupBy("minute_us").agg(
-        F.sum("n_items").cast("bigint").alias("n_items"),
-        F.sum("n_in_range").cast("bigint").alias("n_in_range"),
-        F.sum("n_late").cast("bigint").alias("n_late"),
-    ).select(F.timestamp_micros("minute_us").alias("minute_start"), "n_items", "n_in_range", "n_late")
+    """``(minute_start, n_items, n_in_range, n_late)`` as stored so far."""
+    values = "n_items: bigint, n_in_range: bigint, n_late: bigint"
+    return stored_state(spark, f"{out_dir}/progress/minutes", "minute_start: timestamp", values)
+
 
+def start_item_ingest(lines: DataFrame, out_dir: str, trigger: dict = None) -> StreamingQuery:
+    """Append every line to ``out_dir/lines``: typed if valid, else with its text and the reason.
 
-def start_quarantine(lines: DataFrame, out_dir: str, trigger: dict = None) -> StreamingQuery:
-    """Append malformed lines with their reason to ``out_dir/quarantine`` (a file sink)."""
+    One stateless file-sink query reads the source once: the sink's own log
+    makes each micro-batch land exactly once, and the checkpoint lets a stopped
+    ingest resume where it left off.
+    """
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     return (
         parse_item_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("seq", "received_at", "line", "reason")
+        .select("seq", "received_at", "item", text, "reason")
         .writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/progress/quarantine")
+        .option("path", f"{out_dir}/lines")
+        .option("checkpointLocation", f"{out_dir}/progress/lines")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def start_item_ingest(lines: DataFrame, out_dir: str, trigger: dict = None):
-    """Append typed items to ``out_dir/items`` and malformed lines to ``out_dir/quarantine``.
-
-    Both are stateless file-sink queries: the sink's own log makes each
-    micro-batch land exactly once, and the checkpoints let a stopped ingest
-    resume where it left off.
-    """
-    parsed = parse_item_lines(lines)
-    trig = trigger or {"availableNow": True}
-    items = (
-        parsed.where(F.col("reason").isNull())
-        .select("seq", "received_at", "item")
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/items")
-        .option("checkpointLocation", f"{out_dir}/progress/items")
-        .trigger(**trig)
-        .start()
-    )
-    return items, start_quarantine(lines, out_dir, trigger)
-
+def landed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``start_item_ingest`` has landed so far, possibly nothing."""
+    schema = "seq bigint, received_at timestamp, item bigint, line string, reason string"
+    return spark.read.schema(schema).parquet(f"{out_dir}/lines")
 
-class RowsRead:
-    """Input rows a query has processed, summed over its progress reports by batch id."""
 
-    def __init__(self, query: StreamingQuery):
-        self.query = query
-        self.by_batch = {}
+def prefix_is_complete(spark: SparkSession, out_dir: str, threshold: int) -> bool:
+    """Whether the landed lines before the last landed second number ``threshold`` or more.
 
-    def __call__(self) -> int:
-        for p in self.query.recentProgress:
-            batch = p["batchId"] if isinstance(p, dict) else p.batchId
-            rows = p["numInputRows"] if isinstance(p, dict) else p.numInputRows
-            self.by_batch[int(batch)] = int(rows or 0)
-        return sum(self.by_batch.values())
+    Then every admitted second is followed by another one and holds all its
+    lines, as a stream arrives in order.  Only what landed counts, so the answer
+    is the same after a restart.
+    """
+    if not path_status(spark, f"{out_dir}/lines/_spark_metadata"):
+        return False
+    per = second_counts(landed_lines(spark, out_dir))
+    total, last = per.agg(F.sum("n"), F.max_by("n", "batch_start")).first()
+    return (total or 0) - (last or 0) >= threshold
 
 
-def await_all(queries, threshold: int = None, counter: StreamingQuery = None, poll_seconds: float = 1.0) -> None:
-    """Wait for queries to finish; with a threshold, stop them once ``counter`` has read that many rows.
+def await_all(queries, enough=None, poll_seconds: float = 1.0) -> None:
+    """Wait for queries to finish; with ``enough``, stop them once it returns True.
 
-    The stop is decided by the caller, never inside a micro-batch, and the
-    admission rule (``admitted_batches``) makes the result independent of how
-    far past the threshold the queries ran before stopping.  Progress reports
-    count rows without running a Spark job.
+    The stop is decided by the caller, never inside a micro-batch.
     """
     queries = list(queries)
-    rows_read = RowsRead(counter) if counter is not None else None
     while any(q.isActive for q in queries):
         for q in queries:
             if q.isActive:
                 q.awaitTermination(poll_seconds)
-        if threshold is not None and rows_read is not None and rows_read() >= threshold:
+        if enough is not None and any(q.isActive for q in queries) and enough():
             for q in queries:
                 if q.isActive:
                     q.stop()

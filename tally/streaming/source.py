@@ -43,6 +43,22 @@ def table_stream(
     return reader.load(folder)
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's file status of ``path`` in whatever store it names, or None if nothing is there."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(hadoop_path) if store.exists(hadoop_path) else None
+
+
+def stored_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, max_files_per_trigger: int = None) -> DataFrame:
+    """Table ``name`` of ``tables_dir`` as a stream, whether it is one Parquet file or a folder of them."""
+    file = f"{name}.parquet"
+    status = path_status(spark, f"{tables_dir}/{file}")
+    if status is not None and status.isDirectory():
+        return table_stream(spark, f"{tables_dir}/{file}", schema, None, max_files_per_trigger)
+    return table_stream(spark, tables_dir, schema, file, max_files_per_trigger)
+
+
 def item_line_stream(spark: SparkSession, folder: str, file_glob: str = None, max_files_per_trigger: int = None) -> DataFrame:
     """A stream of ``(seq, received_at, line)`` rows from Parquet files."""
     return table_stream(spark, folder, ITEM_LINE_SCHEMA, file_glob, max_files_per_trigger)

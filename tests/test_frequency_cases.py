@@ -117,12 +117,12 @@ def test_rejects_bad_parameters():
 
 
 def test_heavy_hitters_bounds(spark):
-    from tally.operators.approx import misra_gries_heavy_hitters
+    from tally.operators.approx import frequent_items
 
     values = [1] * 500 + [2] * 120 + [3] * 60 + [4] * 30 + list(range(100, 9389))
     items = items_df(spark, values).repartition(7)
     n = len(values)
-    got = {r.item for r in misra_gries_heavy_hitters(items, phi=0.01).collect()}
+    got = {r.item for r in frequent_items(items, phi=0.01).collect()}
     counts = {v: values.count(v) for v in (1, 2, 3, 4)}
     for v, c in counts.items():
         if c >= 0.01 * n:
@@ -133,7 +133,7 @@ def test_heavy_hitters_bounds(spark):
     assert exact <= got
     # a single task and many tasks must both respect the bounds
     for parts in (1, 23):
-        again = {r.item for r in misra_gries_heavy_hitters(items.repartition(parts), phi=0.01).collect()}
+        again = {r.item for r in frequent_items(items.repartition(parts), phi=0.01).collect()}
         assert exact <= again and 4 not in again
 
 

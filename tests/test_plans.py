@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from tally.plans import graphs, items
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]

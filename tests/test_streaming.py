@@ -163,7 +163,7 @@ def test_landed_prefix_admits_whole_seconds(spark):
     src = tempfile.mkdtemp(prefix="tally-src-")
     write_files(src, rows, 4)
     out = tempfile.mkdtemp(prefix="tally-out-")
-    st.await_all(list(st.start_item_ingest(item_line_stream(spark, src, max_files_per_trigger=1), out)))
+    st.await_all([st.start_item_ingest(item_line_stream(spark, src, max_files_per_trigger=1), out)])
     df = spark.createDataFrame(rows, "seq BIGINT, received_at TIMESTAMP, line STRING")
     per_second = sorted(
         (r.s, r["count"]) for r in df.groupBy(F.date_trunc("second", "received_at").alias("s")).count().collect()
@@ -181,3 +181,31 @@ def test_landed_prefix_admits_whole_seconds(spark):
     ledger, freqs = landed_prefix(spark, out, 1, 100, threshold)
     assert {r.item: r.freq for r in freqs.collect()} == want
     assert ledger.count() == len(per_second)
+
+
+def test_stop_and_resume_give_whole_seconds(spark):
+    from tally.plans.streams import run_stream_sketch_job
+
+    rows = make_lines()
+    src, out = tempfile.mkdtemp(prefix="tally-src-"), tempfile.mkdtemp(prefix="tally-out-")
+    write_files(src, rows, 12)
+    stream = lambda: item_line_stream(spark, src, max_files_per_trigger=1)
+    partial = st.start_item_ingest(stream(), out)
+    st.await_all([partial], lambda: st.prefix_is_complete(spark, out, 60), poll_seconds=0.1)
+    first = run_stream_sketch_job(spark, stream(), out, SPEC, 1, 100, 5, 250).first()
+    whole = tempfile.mkdtemp(prefix="tally-out-")
+    assert run_stream_sketch_job(spark, stream(), whole, SPEC, 1, 100, 5, 250).first() == first
+
+
+def test_folder_tables_stream_like_single_files(spark):
+    from tally.plans import streams
+
+    rows = make_lines()
+    single, parts = tempfile.mkdtemp(prefix="tally-one-"), tempfile.mkdtemp(prefix="tally-many-")
+    write_files(single, rows, 1)
+    os.replace(os.path.join(single, "part-000.parquet"), os.path.join(single, "item_lines.parquet"))
+    os.mkdir(os.path.join(parts, "item_lines.parquet"))
+    write_files(os.path.join(parts, "item_lines.parquet"), rows, 12)
+    for query in (streams.item_stream_scan, streams.stream_batch_sizes, streams.stream_item_totals, streams.stream_bounded_prefix):
+        one, many = (sorted(map(tuple, query(spark, d).collect())) for d in (single, parts))
+        assert one and one == many
