@@ -155,13 +155,17 @@ def sketch_sign(x: ColumnOrValue, ga, gb, prime=DEFAULT_PRIME) -> Column:
     return (F.lit(2) * mod_hash(x, ga, gb, 2, prime) - F.lit(1)).cast("int")
 
 
-def edge_part(src: ColumnOrValue, dst: ColumnOrValue, parts, seed: int = 42) -> Column:
-    """Seeded pseudo-random part of an undirected edge ``src < dst``.
+def edge_digest(src: ColumnOrValue, dst: ColumnOrValue, seed: int = 42) -> Column:
+    """A seeded 32-bit number for an undirected edge ``src < dst``.
 
-    The part is the first 8 hex digits of ``md5('<seed>:<src>:<dst>')``, read as
-    an unsigned 32-bit number, modulo ``parts``.  It depends only on the edge,
-    never on file layout or partitioning, so every run and every engine agrees.
+    It is the first 8 hex digits of ``md5('<seed>:<src>:<dst>')``, read as an
+    unsigned number.  It depends only on the edge, never on file layout or
+    partitioning, so every run and every engine agrees.
     """
     text = F.concat_ws(":", F.lit(str(int(seed))), _as_col(src).cast("string"), _as_col(dst).cast("string"))
-    head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return F.pmod(head, _as_lit(parts)).cast("int")
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def edge_part(src: ColumnOrValue, dst: ColumnOrValue, parts, seed: int = 42) -> Column:
+    """Seeded pseudo-random part of an undirected edge ``src < dst``: its digest modulo ``parts``."""
+    return F.pmod(edge_digest(src, dst, seed), _as_lit(parts)).cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tally.checkpoint import materialize
 from tally.functions.hashing import SketchSpec, mod_hash, sketch_sign
 from tally.operators.coloring import edge_part
-from tally.operators.triangles import closing_vertices, triangle_count
+from tally.operators.triangles import closing_vertices
 from tally.sources.params import load_colorings
 
 # (hi, W, K) settings of the sketch accuracy sweep, lo = 1.
@@ -35,8 +35,11 @@ SWEEP_SETTINGS = (
 
 
 def triangle_accuracy(simple: DataFrame, params: DataFrame, colors_list: Sequence[int], seed: int = 42) -> DataFrame:
-    """``(method, colors, estimate, exact, rel_error)`` for both estimators and each C."""
-    colorings = {c: load_colorings(params, c, 1)[0] for c in colors_list}
+    """``(method, colors, estimate, exact, rel_error)`` for both estimators and each C.
+
+    With C = 1 both estimators are the exact count, which is computed once.
+    """
+    colorings = {c: load_colorings(params, c, 1)[0] for c in colors_list if c > 1}
     simple = materialize(simple)
     pieces = []
     for c, col in colorings.items():
@@ -48,15 +51,18 @@ def triangle_accuracy(simple: DataFrame, params: DataFrame, colors_list: Sequenc
         pieces.append(
             simple.select(F.lit("partition").alias("method"), F.lit(c).alias("colors"), edge_part(F.col("src"), F.col("dst"), c, seed).alias("grp"), "src", "dst")
         )
-    tagged = pieces[0]
-    for p in pieces[1:]:
+    tagged = simple.select(F.lit("").alias("method"), F.lit(1).alias("colors"), F.lit(0).alias("grp"), "src", "dst")
+    for p in pieces:
         tagged = tagged.unionByName(p)
     by = ["method", "colors", "grp"]
-    counts = closing_vertices(tagged, by).groupBy("method", "colors").agg(F.sum(F.size("common").cast("bigint")).alias("t"))
+    counts = materialize(
+        closing_vertices(tagged, by).groupBy("method", "colors").agg(F.sum(F.size("common").cast("bigint")).alias("t")), "counts"
+    )
     spark = simple.sparkSession
     grid = spark.createDataFrame([(m, c) for m in ("color", "partition") for c in colors_list], "method STRING, colors INT")
-    exact = triangle_count(simple).scalar()
-    est = (F.coalesce(F.col("t"), F.lit(0)) * F.col("colors") * F.col("colors")).cast("bigint")
+    exact = counts.where("method = ''").agg(F.coalesce(F.sum("t"), F.lit(0))).scalar()
+    scaled = (F.coalesce(F.col("t"), F.lit(0)) * F.col("colors") * F.col("colors")).cast("bigint")
+    est = F.when(F.col("colors") == 1, exact).otherwise(scaled)
     return (
         grid.join(counts, ["method", "colors"], "left")
         .select("method", F.col("colors").cast("int"), est.alias("estimate"), exact.alias("exact"))
@@ -96,7 +102,6 @@ def _hashed(df: DataFrame, spec: SketchSpec) -> DataFrame:
 def _per_setting(freqs: DataFrame, spec: SketchSpec, settings: Sequence[tuple]) -> DataFrame:
     """Per setting id: n, exact squares, median row squares, top-set size and mean error."""
     arr = _settings_literal(settings)
-    max_k = max(k for _, _, k in settings)
     # each frequency row joins the settings whose range holds its item: no join, one explode
     tagged = freqs.select(
         "item", "freq", F.explode(F.filter(arr, lambda s: s["hi"] >= F.col("item"))).alias("s")
@@ -114,13 +119,17 @@ def _per_setting(freqs: DataFrame, spec: SketchSpec, settings: Sequence[tuple])
         F.sum(F.col("counter").cast("decimal(38,0)") * F.col("counter").cast("decimal(38,0)")).alias("rsq")
     )
     msq = row_sq.groupBy("sid").agg(F.median(F.col("rsq").cast("double")).alias("msq"))
-    w = Window.partitionBy("sid").orderBy(F.col("freq").desc())
-    # the literal bound lets Spark cut each task's rows per setting before the shuffle
-    top = (
-        tagged.withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") <= F.lit(max_k))
-        .where(F.col("_rank") <= F.col("k"))
+    # ranks come from the histogram of frequencies, so tied items never meet in one task
+    above = Window.partitionBy("sid").orderBy(F.col("freq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    kth = (
+        tagged.groupBy("sid", "k", "freq")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("ahead", F.coalesce(F.sum("n").over(above), F.lit(0)))
+        .where("ahead < k")
+        .groupBy("sid")
+        .agg(F.min("freq").alias("kth"))
     )
+    top = tagged.join(F.broadcast(kth), "sid").where("freq >= kth")
     # the cells table has at most sum(D * W) rows over the settings
     est = (
         _hashed(top, spec)

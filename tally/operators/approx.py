@@ -5,26 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
+from tally.functions.hashing import edge_digest
 from tally.operators.triangles import triangle_count
 
 
-def approx_triangle_count(simple: DataFrame, fraction: float = 1.0, seed: int = 7) -> DataFrame:
-    """``(estimate)``: triangles of a seeded edge sample over ``fraction^3``.
+def triangle_sample_estimate(simple: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """``(n_edges, n_sampled, sample_triangles, estimate)`` from a seeded sample of the edges.
 
-    Each edge is kept when a hash of ``(seed, src, dst)`` falls below
-    ``fraction``, so every triangle survives with probability ``fraction^3`` and
-    the scaled count is unbiased.  The default keeps all edges and is exact; how
-    far a smaller fraction may stray depends on the number of triangles.
+    An edge is kept when its seeded digest lies in the lowest ``fraction`` of all
+    32-bit numbers, so every triangle survives with probability ``fraction^3``
+    and the scaled count is unbiased.  A fraction of 1 keeps all edges and is
+    exact; how far a smaller one may stray depends on the number of triangles.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError(f"the sample fraction must lie in (0, 1], got {fraction}")
-    sample = simple
-    if fraction < 1.0:
-        # a hash of the edge decides membership, so recomputation keeps the same sample
-        u = F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-        sample = simple.where(u < F.lit(fraction))
-    scale = 1.0 / (fraction**3)
-    return triangle_count(sample).select((F.col("triangles").cast("double") * F.lit(scale)).alias("estimate"))
+    sampled = edge_digest("src", "dst", seed) < F.lit(fraction * 2**32)
+    edges = materialize(simple.withColumn("sampled", sampled), "sampled-edges")
+    found = triangle_count(edges.where("sampled").select("src", "dst")).scalar()
+    return edges.agg(F.count(F.lit(1)).alias("n_edges"), F.count_if("sampled").alias("n_sampled")).select(
+        "n_edges",
+        "n_sampled",
+        found.alias("sample_triangles"),
+        (found.cast("double") / F.lit(fraction**3)).alias("estimate"),
+    )
+
+
+def approx_triangle_count(simple: DataFrame, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+    """``(estimate)``: the triangle count from a ``fraction`` of the edges; exact by default."""
+    if fraction == 1.0:
+        return triangle_count(simple).select(F.col("triangles").cast("double").alias("estimate"))
+    return triangle_sample_estimate(simple, fraction, seed).select("estimate")
 
 
 def frequent_items(items: DataFrame, phi: float = 0.01) -> DataFrame:

@@ -99,8 +99,8 @@ def layout_partition_estimate(simple: DataFrame, parts: int, freeze=None, min_ch
     """``(colors, estimate)`` using Spark's own physical partitions as the random parts.
 
     The edges are dealt round-robin into a multiple of ``parts`` physical
-    partitions (at least as many as the table already has) and tagged with
-    their partition id modulo ``parts``.  Each part is thus a union of
+    partitions (about as many as a shuffle makes) and tagged with their
+    partition id modulo ``parts``.  Each part is thus a union of
     partitions filled by Spark's own round-robin, and the answer depends on the
     row layout, as a per-partition count does; but no part is squeezed into a
     single task, and the per-part counts run as one grouped, distributed
@@ -110,7 +110,7 @@ def layout_partition_estimate(simple: DataFrame, parts: int, freeze=None, min_ch
     """
     if parts < 1:
         raise ValueError(f"the number of parts C must be at least 1, got {parts}")
-    per_part = max(1, simple.rdd.getNumPartitions() // parts)
+    per_part = max(1, int(simple.sparkSession.conf.get("spark.sql.shuffle.partitions")) // parts)
     tagged = simple.repartition(parts * per_part).select(
         F.pmod(F.spark_partition_id(), F.lit(parts)).alias("part"), "src", "dst"
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.hashing import SketchSpec, sketch_bucket, sketch_sign
 from tally.operators.frequency import stream_length, sum_of_squares, top_k_items, top_k_listing
+from tally.operators.graph import top_with_ties
 
 
 def _hashed(df: DataFrame, spec: SketchSpec, item: str = "item") -> DataFrame:
@@ -46,12 +47,14 @@ def count_sketch(items: DataFrame, spec: SketchSpec, weight: str = None, item: s
     """``(row_id, bucket, counter)``, all D x W cells, from items or weighted items.
 
     With ``weight`` (for example ``freq``) each row counts that many times; without
-    it each row counts once.  NULL items are ignored.
+    it each row counts once, and items are counted before they are hashed.  NULL
+    items are ignored.
     """
-    src = items.where(F.col(item).isNotNull())
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    src = items.where(F.col(item).isNotNull()).select(F.col(item).alias("item"), *([F.col(weight).cast("bigint").alias("_w")] if weight else []))
+    if not weight:
+        src = src.groupBy("item").agg(F.count(F.lit(1)).alias("_w"))
     cells = (
-        _hashed(src.select(F.col(item).alias("item"), w.alias("_w")), spec)
+        _hashed(src, spec)
         .groupBy("row_id", "bucket")
         .agg(F.sum(F.col("sign").cast("bigint") * F.col("_w")).alias("counter"))
     )
@@ -98,6 +101,46 @@ def estimate_frequencies(keys: DataFrame, sketch: DataFrame, spec: SketchSpec) -
     return keys.join(est, "item")
 
 
+def join_size(left: DataFrame, right: DataFrame, spec: SketchSpec) -> DataFrame:
+    """How many row pairs a join of two streams on item gives, exactly and from their sketches.
+
+    ``left`` and ``right`` are frequency tables ``(item, freq)``.  One row:
+    ``n_left, n_right, n_common, join_size, join_size_estimate, rel_error``.  The
+    estimate is the median over sketch rows of the inner product of the two
+    sketches' cells; ``rel_error`` is NULL when nothing joins.
+    """
+    wide = lambda column: column.cast("decimal(19,0)")
+    pairs = left.select("item", wide(F.col("freq")).alias("f")).join(right.select("item", wide(F.col("freq")).alias("g")), "item")
+    exact = pairs.agg(
+        F.count(F.lit(1)).alias("n_common"),
+        F.coalesce(F.sum(F.col("f") * F.col("g")), F.lit(0)).cast("decimal(38,0)").alias("join_size"),
+    )
+    cells = [
+        count_sketch(freqs, spec, weight="freq").select("row_id", "bucket", wide(F.col("counter")).alias(name))
+        for freqs, name in ((left, "f"), (right, "g"))
+    ]
+    per_row = cells[0].join(cells[1], ["row_id", "bucket"]).groupBy("row_id").agg(F.sum(F.col("f") * F.col("g")).cast("double").alias("product"))
+    size, estimate = F.col("join_size").cast("double"), F.col("join_size_estimate")
+    return exact.withColumn("join_size_estimate", per_row.agg(F.median("product")).scalar()).select(
+        stream_length(left).alias("n_left"),
+        stream_length(right).alias("n_right"),
+        "n_common",
+        "join_size",
+        "join_size_estimate",
+        F.when(size > 0, F.abs(estimate - size) / size).alias("rel_error"),
+    )
+
+
+def largest_changes(changes: DataFrame, spec: SketchSpec, k: int) -> DataFrame:
+    """The rows of ``changes`` (item, change) with the ``k`` largest absolute changes, ties kept, and ``est_change``.
+
+    Sketches are linear, so the sketch of the changes is the difference of the
+    sketches of the two periods.  ``changes`` is read several times.
+    """
+    top = top_with_ties(changes.withColumn("size", F.abs("change")), "size", k).drop("size", "rank")
+    return estimate_frequencies(top, count_sketch(changes, spec, weight="change"), spec).withColumnRenamed("est_freq", "est_change")
+
+
 def row_moments(sketch: DataFrame, n) -> DataFrame:
     """``(row_id, sum_sq, f2_row)``: squared counters per row, exact, and over ``N^2``.
 

@@ -32,7 +32,8 @@ from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, rename_keys, salte
 
 def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK):
     """``((*by, u, v), hot, max_degree)``: edges oriented by ``(degree, id)``, the hub list,
-    and the largest degree when there is no hub (None otherwise).
+    and the largest degree when there is no hub (None otherwise).  Edges with an end of
+    degree 1 are left out.
 
     The input edges and their degree table are written once to the checkpoint
     folder first: the edges feed the degrees and both endpoint joins, the
@@ -57,6 +58,8 @@ def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK)
         rename_keys(hot, {"vertex": "dst"}),
         spread=["src"],
     )
+    # an edge with an end of degree 1 closes no triangle
+    e = e.where((F.col("d_src") > 1) & (F.col("d_dst") > 1))
     src_first = (F.col("d_src") < F.col("d_dst")) | (
         (F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst"))
     )
@@ -74,7 +77,8 @@ def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUN
     """``(*by, u, v, common)``: for each oriented edge, the vertices closing a triangle on it.
 
     Every triangle appears exactly once, as ``(u, v, w)`` with ``w`` in ``common``.
-    Edges closing no triangle may be missing.
+    Edges closing no triangle may be missing or have an empty ``common``: a filter
+    here would make Spark intersect the lists twice.
     """
     by = list(by)
     oriented, hot, max_degree = oriented_edges(simple, by, min_chunk)
@@ -96,9 +100,7 @@ def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUN
         rename_keys(hot, {"vertex": "v"}),
         spread=["u"],
     )
-    return with_v.select(*by, "u", "v", F.array_intersect("nu", "nv").alias("common")).where(
-        F.size("common") > 0
-    )
+    return with_v.select(*by, "u", "v", F.array_intersect("nu", "nv").alias("common"))
 
 
 def triangle_count(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
@@ -135,12 +137,14 @@ def triangles_per_vertex(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK)
 
 def _vertex_triangles(simple: DataFrame, min_chunk: int) -> DataFrame:
     """``(vertex, degree, triangles)`` for every vertex with an edge."""
-    c = closing_vertices(simple, min_chunk=min_chunk)
+    simple = materialize(simple, "edges")
     n = F.size("common").cast("bigint")
+    hit = lambda vertex, times: F.struct(vertex.alias("vertex"), times.alias("t"))
+    ends = F.array(hit(F.col("u"), n), hit(F.col("v"), n))
+    closing = F.transform("common", lambda w: hit(w, F.lit(1).cast("bigint")))
     hits = (
-        c.select(F.col("u").alias("vertex"), n.alias("t"))
-        .unionByName(c.select(F.col("v").alias("vertex"), n.alias("t")))
-        .unionByName(c.select(F.explode("common").alias("vertex"), F.lit(1).cast("bigint").alias("t")))
+        closing_vertices(simple, min_chunk=min_chunk)
+        .select(F.inline(F.concat(ends, closing)))
         .groupBy("vertex")
         .agg(F.sum("t").alias("triangles"))
     )
@@ -153,18 +157,17 @@ def _vertex_triangles(simple: DataFrame, min_chunk: int) -> DataFrame:
 
 def triangles_per_edge(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
     """``(src, dst, triangles)``: the support (common neighbours) of every edge."""
-    c = closing_vertices(simple, min_chunk=min_chunk)
-    n = F.size("common").cast("bigint")
-    closed = c.select("u", "v", F.explode("common").alias("w"))
-    one = F.lit(1).cast("bigint").alias("t")
+    simple = materialize(simple, "edges")
+    u, v, one = F.col("u"), F.col("v"), F.lit(1).cast("bigint")
 
-    def canon(a, b):
-        return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
+    def hit(a, b, times):
+        return F.struct(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"), times.alias("t"))
 
+    closed = F.array(hit(u, v, F.size("common").cast("bigint")))
+    sides = F.transform("common", lambda w: hit(u, w, one)), F.transform("common", lambda w: hit(v, w, one))
     hits = (
-        c.select(*canon(F.col("u"), F.col("v")), n.alias("t"))
-        .unionByName(closed.select(*canon(F.col("u"), F.col("w")), one))
-        .unionByName(closed.select(*canon(F.col("v"), F.col("w")), one))
+        closing_vertices(simple, min_chunk=min_chunk)
+        .select(F.inline(F.concat(closed, *sides)))
         .groupBy("src", "dst")
         .agg(F.sum("t").alias("triangles"))
     )
@@ -278,3 +281,28 @@ def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_
     return simple.join(
         tau.select(F.col("es").alias("src"), F.col("ed").alias("dst"), "tau"), ["src", "dst"], "left"
     ).select("src", "dst", (F.coalesce("tau", F.lit(0)) + 2).cast("int").alias("trussness"))
+
+
+def truss_summary(trussness: DataFrame) -> DataFrame:
+    """``(trussness, n_edges, truss_edges, truss_vertices, is_largest)`` from ``(src, dst, trussness)``.
+
+    A k-truss holds the edges of trussness k or more, and a vertex is in it when
+    its highest edge is.  Both are therefore running sums, from the top, over
+    counts with one row per trussness value.
+    """
+    trussness = materialize(trussness, "trussness")
+    edges = trussness.groupBy("trussness").agg(F.count(F.lit(1)).alias("n_edges"))
+    highest = (
+        trussness.select(F.explode(F.array("src", "dst")).alias("vertex"), "trussness")
+        .groupBy("vertex")
+        .agg(F.max("trussness").alias("trussness"))
+    )
+    vertices = highest.groupBy("trussness").agg(F.count(F.lit(1)).alias("n_vertices"))
+    down = Window.orderBy(F.col("trussness").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return edges.join(vertices, "trussness", "left").select(
+        "trussness",
+        "n_edges",
+        F.sum("n_edges").over(down).alias("truss_edges"),
+        F.sum(F.coalesce("n_vertices", F.lit(0))).over(down).alias("truss_vertices"),
+        (F.count(F.lit(1)).over(down) == 1).alias("is_largest"),
+    )

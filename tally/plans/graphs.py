@@ -22,6 +22,7 @@ RUNS = 5
 PART_SEED = 42
 TOP_VERTICES = 20
 SWEEP_COLORS = (1, 2, 4, 8)
+SAMPLE_FRACTION = 0.5
 
 
 def raw_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +147,11 @@ def edge_trussness(spark, tables_dir):
     return tri.edge_trussness(simple_edges(spark, tables_dir), checkpoint=materialize)
 
 
+def truss_decomposition_summary(spark, tables_dir):
+    """Edges per truss number, and the size of every truss up to the densest."""
+    return tri.truss_summary(edge_trussness(spark, tables_dir))
+
+
 def triangles_by_color(spark, tables_dir):
     """Same-colour triangles per colour (round 1 of the colour estimator)."""
     return est.triangles_by_color(simple_edges(spark, tables_dir), coloring(spark, tables_dir))
@@ -203,6 +209,13 @@ def approx_triangle_count(spark, tables_dir):
     return approx(simple_edges(spark, tables_dir))
 
 
+def triangle_sample_estimate(spark, tables_dir):
+    """The triangle count estimated from a seeded half of the edges."""
+    from tally.operators.approx import triangle_sample_estimate as sampled
+
+    return sampled(simple_edges(spark, tables_dir), SAMPLE_FRACTION, PART_SEED)
+
+
 def triangle_accuracy_sweep(spark, tables_dir):
     """Both estimators against the exact count for C = 1, 2, 4, 8."""
     from tally.operators.accuracy import triangle_accuracy

@@ -17,6 +17,7 @@ from tally.checkpoint import materialize
 from tally.operators import frequency as fq
 from tally.operators import sketch as sk
 from tally.sources.item_text import item_line_quarantine as quarantine
+from tally.sources.item_text import valid_items
 from tally.sources.params import load_sketch_spec
 from tally.sources.tables import read_table
 
@@ -94,7 +95,7 @@ def approx_distinct_items(spark, tables_dir):
 
 
 def approx_heavy_hitters(spark, tables_dir):
-    """Items above 1% of the in-range stream, from merged Misra-Gries summaries."""
+    """Items above 1% of the in-range stream."""
     from tally.operators.approx import frequent_items
 
     return frequent_items(range_rows(spark, tables_dir), PHI)
@@ -171,6 +172,25 @@ def sketch_width_search(spark, tables_dir):
     return width_search(range_freqs(spark, tables_dir), spec(spark, tables_dir), list(range(10, 201, 10)), TOP_K, 0.05)
 
 
+def stream_join_size(spark, tables_dir):
+    """Row pairs that a join of the two item streams on item would give, exact and from sketches."""
+    lines = valid_items(read_table(spark, tables_dir, "item_lines", ["line"]), keep=())
+    left = materialize(fq.frequencies(fq.in_range(lines, LO, HI)), "frequencies")
+    return sk.join_size(left, range_freqs(spark, tables_dir), spec(spark, tables_dir))
+
+
+def trending_items(spark, tables_dir):
+    """The 10 items whose frequency changed most between the two halves of the stream, ties kept."""
+    before = F.col("received_at") < at_instant(SPLIT_AT)
+    halves = (
+        range_rows(spark, tables_dir, columns=("received_at", "item"))
+        .groupBy("item")
+        .agg(F.count_if(before).alias("freq_before"), F.count_if(~before).alias("freq_after"))
+        .withColumn("change", F.col("freq_after") - F.col("freq_before"))
+    )
+    return sk.largest_changes(materialize(halves, "changes"), spec(spark, tables_dir), TOP_K)
+
+
 def stream_redeliveries(spark, tables_dir):
     """Sequence numbers delivered more than once, with the span of their arrivals."""
     lines = read_table(spark, tables_dir, "item_lines", ["seq", "received_at"])

@@ -226,3 +226,16 @@ def test_results_ignore_row_order_and_partitioning(spark):
     assert sorted(tuple(r) for r in fq.frequencies(items.coalesce(1)).collect()) == sorted(
         tuple(r) for r in fq.frequencies(items.repartition(5)).collect()
     )
+
+
+def test_truss_summary_matches_peeling(spark):
+    pairs = random_graph(4, n=25, m=150) + complete(6)
+    truss = brute_trussness(pairs)
+    want = []
+    for k in sorted(set(truss.values())):
+        inside = [e for e, t in truss.items() if t >= k]
+        own = sum(t == k for t in truss.values())
+        want.append((k, own, len(inside), len({v for e in inside for v in e}), k == max(truss.values())))
+    got = tri.truss_summary(tri.edge_trussness(g.simple_graph(edges_df(spark, pairs))))
+    assert sorted(tuple(r) for r in got.collect()) == want
+    assert tri.truss_summary(tri.edge_trussness(g.simple_graph(edges_df(spark, [])))).count() == 0
