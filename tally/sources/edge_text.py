@@ -13,7 +13,7 @@ verdict is attached to lines with a salted join (``tally.operators.skew``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -80,9 +80,12 @@ def scan_edge_lines(lines: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK):
     return edges, rejected
 
 
-def read_edge_text(spark: SparkSession, path: str) -> DataFrame:
+def read_edge_text(spark: SparkSession, path: str, name: Column | None = None) -> DataFrame:
     """A lines table ``(file_name, line_no, line)`` from edge-list text files.
 
+    ``name`` tells the files apart, such as a column of a partitioned folder; by
+    default it is the file's path.  A line ends at LF, CR or CR LF.
+
     Files are read by ordinary line splits, so a large file is spread over
     many tasks.  Exact line numbers come from the split's start offset
     (``_metadata.file_block_start``) and the row's position inside its split:
@@ -91,7 +94,7 @@ def read_edge_text(spark: SparkSession, path: str) -> DataFrame:
     one row per split, so the running offsets are cheap.
     """
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.file_path") if name is None else name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
