@@ -33,16 +33,20 @@ INDEX_BYTES = 32_000_000
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     """The words of an item's last sentence, SHINGLE of them at least, are its answer; those before it are the question.
 
-    Where nothing comes before it, the whole item is both.
+    A question of fewer than SHINGLE words is filled up from the answer.  Where
+    nothing comes before the answer, the whole item is both.
     """
     words = WORDS.findall(text.lower())
     last = [s for s in text.lower().replace("\n", ". ").split(". ") if WORDS.search(s)][-1]
     cut = len(words) - max(SHINGLE, len(WORDS.findall(last)))
-    return (words[:cut], words[cut:]) if cut > 0 else (words, words)
+    if cut <= 0:
+        return words, words
+    cut = max(SHINGLE, cut)
+    return words[:cut], words[cut:]
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))}
+def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 def _ranges(pointer: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -78,9 +82,11 @@ class ItemIndex:
         self.block_pointer = np.searchsorted(first, self.pointer)
 
     @cached_property
-    def parts(self) -> list[tuple[set, set]]:
+    def parts(self) -> list[tuple[int, set, set]]:
+        """Shingle size, shingles of the question and words of the answer; items of under SHINGLE words are one shingle."""
         both = (question_and_answer(text) for _, _, text in self.items)
-        return [(shingles(question), set(answer)) for question, answer in both]
+        sized = ((min(SHINGLE, len(question)), question, answer) for question, answer in both)
+        return [(size, shingles(question, size), set(answer)) for size, question, answer in sized]
 
     def search(self, terms: set[str], least: float) -> list[tuple[int, float]]:
         """All items (position, score) that ``terms`` give at least ``least``."""
@@ -107,8 +113,8 @@ class ItemIndex:
             passage = words[start : start + 2 * self.longest]
             there = set(passage)
             for n, score in self.search(terms & there, least - 1e-9):
-                question, answer = self.parts[n]
-                asked = len(question & shingles(passage)) / len(question)
+                size, question, answer = self.parts[n]
+                asked = len(question & shingles(passage, size)) / len(question)
                 answered = len(answer & there) / len(answer)
                 if min(asked, answered) >= overlap:
                     best[n] = max(best.get(n, (0.0,)), (min(1.0, score), asked, answered))

@@ -113,3 +113,12 @@ def test_benchmark_items_are_found(spark, docs):
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
     leaks = docs.select("doc_id", "text").union(spark.createDataFrame([(500, "Word " * 300 + item.upper() + " word" * 90)], "doc_id long, text string"))
     assert [(r.doc_id, r.item_id) for r in benchmark_matches(leaks, items).collect()] == [(500, 7)]
+
+
+def test_items_with_a_short_question_are_found(spark):
+    # Made-up items: first sentences of one and three words, and items of fewer words than a shingle.
+    texts = ["Rivers. The smaller one runs north through the old town.", "Name the river. It runs north.", "Smaller river", "Quietly"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    leaks = [(i, "Word " * 90 + text + " word" * 90) for i, text in enumerate(texts)] + [(9, "River smaller, word " * 9)]
+    found = benchmark_matches(spark.createDataFrame(leaks, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(texts))]
