@@ -78,10 +78,11 @@ def batch_item_deltas(spark, tables_dir):
 def stream_bounded_prefix(spark, tables_dir):
     """In-range frequencies of the whole arrival seconds admitted under 10,000,000 rows."""
     out = fresh_folder(spark, "bounded-prefix")
+    end = st.admitted_end(read_table(spark, tables_dir, "item_lines"), THRESHOLD)
     ingest = st.start_item_ingest(_lines(spark, tables_dir, FILES_PER_BATCH), out)
-    st.await_all([ingest], lambda: st.prefix_is_complete(spark, out, THRESHOLD))
+    st.await_all([ingest], lambda: st.prefix_is_complete(spark, out, THRESHOLD, end))
     ledger, freqs = landed_prefix(spark, out, LO, HI, THRESHOLD)
-    ledger.write.parquet(f"{out}/ledger")
+    st.admitted_batches(ledger, THRESHOLD).write.parquet(f"{out}/ledger")
     return freqs
 
 
@@ -159,14 +160,17 @@ def run_stream_sketch_job(
     k: int,
     threshold: int,
     trigger: dict = None,
+    stored: DataFrame = None,
 ) -> DataFrame:
     """Consume a line stream up to ``threshold`` rows and write its statistics under ``out_dir``.
 
     The stream part is stateless: all lines land with the file sink, whose log
-    commits each micro-batch exactly once, and the query stops once a second
-    after the last admitted one has landed.  The statistics are
-    then batch jobs over the landed rows: the batch ledger, the exact
-    frequencies of the admitted whole seconds, the sketch with its spec, the
+    commits each micro-batch exactly once, and the query stops once the admitted
+    seconds have landed whole.  Where ``lines`` come from files, pass the same
+    files as the table ``stored``, since they need not land in order of time;
+    without it, lines must arrive in that order.  The statistics are
+    then batch jobs over the landed rows: the ledger and the exact frequencies
+    of the admitted whole seconds, the sketch with its spec, the
     top-``k`` listing with estimates and the one-row report, which it returns.
     Restarting with the same ``out_dir`` resumes from the saved progress.
     """
@@ -174,11 +178,13 @@ def run_stream_sketch_job(
         raise ValueError("D, W and K must be at least 1")
     fq.check_range(lo, hi)
     st.check_spec(spark, out_dir, spec)
-    if not st.prefix_is_complete(spark, out_dir, threshold):
+    end = None if stored is None else st.admitted_end(stored, threshold)
+    if not st.prefix_is_complete(spark, out_dir, threshold, end):
         ingest = st.start_item_ingest(lines, out_dir, trigger)
-        st.await_all([ingest], lambda: st.prefix_is_complete(spark, out_dir, threshold))
+        st.await_all([ingest], lambda: st.prefix_is_complete(spark, out_dir, threshold, end))
     ledger, freqs = landed_prefix(spark, out_dir, lo, hi, threshold)
-    ledger.write.mode("overwrite").parquet(f"{out_dir}/ledger")
+    # seconds after the admitted ones may have landed in part
+    st.admitted_batches(ledger, threshold).write.mode("overwrite").parquet(f"{out_dir}/ledger")
     ledger = spark.read.parquet(f"{out_dir}/ledger")
     freqs.write.mode("overwrite").parquet(f"{out_dir}/frequencies")
     freqs = spark.read.parquet(f"{out_dir}/frequencies")
@@ -186,8 +192,7 @@ def run_stream_sketch_job(
     sketch.write.mode("overwrite").parquet(f"{out_dir}/sketch")
     sketch = spark.read.parquet(f"{out_dir}/sketch")
     sk.top_k_report(freqs, sketch, spec, k).write.mode("overwrite").parquet(f"{out_dir}/top_k")
-    admitted = st.admitted_batches(ledger, threshold)
-    n_items = admitted.agg(F.coalesce(F.sum("n_items"), F.lit(0))).scalar()
+    n_items = ledger.agg(F.coalesce(F.sum("n_items"), F.lit(0))).scalar()
     report = sk.sketch_report(freqs, n_items, spec, lo, hi, k, sketch=sketch)
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
@@ -196,7 +201,8 @@ def run_stream_sketch_job(
 def stream_sketch_job(spark, tables_dir):
     """The end-to-end stream job over ``item_lines`` with D = 5, W = 100, K = 10, T = 10,000,000."""
     out = fresh_folder(spark, "stream-sketch-job")
-    return run_stream_sketch_job(spark, _lines(spark, tables_dir, FILES_PER_BATCH), out, _spec(spark, tables_dir), LO, HI, TOP_K, THRESHOLD)
+    lines, stored = _lines(spark, tables_dir, FILES_PER_BATCH), read_table(spark, tables_dir, "item_lines")
+    return run_stream_sketch_job(spark, lines, out, _spec(spark, tables_dir), LO, HI, TOP_K, THRESHOLD, stored=stored)
 
 
 # the whole stream pipeline under its report name

@@ -266,15 +266,31 @@ def landed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/lines")
 
 
-def prefix_is_complete(spark: SparkSession, out_dir: str, threshold: int) -> bool:
-    """Whether the landed lines before the last landed second number ``threshold`` or more.
+def admitted_end(lines: DataFrame, threshold: int) -> tuple:
+    """Where the arrival seconds of stored ``lines`` that are admitted under ``threshold`` end, and the lines before that.
 
-    Then every admitted second is followed by another one and holds all its
-    lines, as a stream arrives in order.  Only what landed counts, so the answer
-    is the same after a restart.
+    The end is in microseconds since the epoch; ``(None, 0)`` if no second is admitted.
+    """
+    admitted = admitted_batches(batch_ledger(second_counts(lines)), threshold)
+    after = F.unix_micros(F.max("batch_start")) + 1_000_000
+    return tuple(admitted.agg(after, F.coalesce(F.max("running_total"), F.lit(0))).first())
+
+
+def prefix_is_complete(spark: SparkSession, out_dir: str, threshold: int, end: tuple = None) -> bool:
+    """Whether every line of the seconds admitted under ``threshold`` has landed.
+
+    Files may land in any order, so ``end``, the ``admitted_end`` of the stored
+    lines that are streamed, says how many lines to wait for.  Without it the
+    lines must arrive in order of time, as from a socket: then the admitted
+    seconds are whole once the lines before the last landed second number
+    ``threshold`` or more.  Only what landed counts, so the answer is the same
+    after a restart.
     """
     if not path_status(spark, f"{out_dir}/lines/_spark_metadata"):
         return False
+    if end is not None:
+        after, n = end
+        return n == 0 or landed_lines(spark, out_dir).where(F.unix_micros("received_at") < after).count() >= n
     per = second_counts(landed_lines(spark, out_dir))
     total, last = per.agg(F.sum("n"), F.max_by("n", "batch_start")).first()
     return (total or 0) - (last or 0) >= threshold

@@ -209,3 +209,38 @@ def test_folder_tables_stream_like_single_files(spark):
     for query in (streams.item_stream_scan, streams.stream_batch_sizes, streams.stream_item_totals, streams.stream_bounded_prefix):
         one, many = (sorted(map(tuple, query(spark, d).collect())) for d in (single, parts))
         assert one and one == many
+
+
+def test_bounded_jobs_wait_for_early_seconds_in_late_files(spark, monkeypatch):
+    from tally.plans import streams
+
+    rows, threshold = make_lines(), 100
+    tables = tempfile.mkdtemp(prefix="tally-newest-first-")
+    folder = os.path.join(tables, "item_lines.parquet")
+    os.mkdir(folder)
+    write_files(folder, rows, 24)
+    for k in range(24):
+        os.utime(os.path.join(folder, f"part-{k:03d}.parquet"), (1_000_000 - k, 1_000_000 - k))
+    per_second = {}
+    for _, at, _ in rows:
+        second = at.replace(microsecond=0)
+        per_second[second] = per_second.get(second, 0) + 1
+    admitted = set()
+    for second in sorted(per_second):
+        if sum(per_second[s] for s in admitted) < threshold:
+            admitted.add(second)
+    want, _ = batch_answer(spark, [r for r in rows if r[1].replace(microsecond=0) in admitted])
+
+    # look for the end of the prefix as often as possible, so that a job that may stop early does
+    await_all = st.await_all
+    monkeypatch.setattr(st, "await_all", lambda queries, enough=None: await_all(queries, enough, 0.01))
+    monkeypatch.setattr(streams, "THRESHOLD", threshold)
+    monkeypatch.setattr(streams, "HI", 100)
+    monkeypatch.setattr(streams, "_spec", lambda *_: SPEC)
+    assert {r.item: r.freq for r in streams.stream_bounded_prefix(spark, tables).collect()} == want
+    out = tempfile.mkdtemp(prefix="tally-out-")
+    monkeypatch.setattr(streams, "fresh_folder", lambda *_: out)
+    streams.stream_sketch_job(spark, tables).collect()
+    assert {r.item: r.freq for r in spark.read.parquet(f"{out}/frequencies").collect()} == want
+    ledger = spark.read.parquet(f"{out}/ledger").agg(F.count("*"), F.sum("n_items")).first()
+    assert tuple(ledger) == (len(admitted), sum(per_second[s] for s in admitted))
