@@ -90,20 +90,24 @@ def loose_spans(text: Column) -> Column:
 
 
 def _voted(span: Column, exact: Column) -> Column:
-    """A loose span's place, votes (1, 0, or -1 for none) and number of digits."""
+    """A loose span's place, votes (1 or 0) and number of digits.
+
+    A missing telling word is a vote too: how often the word stands before
+    personal data and before the rest is all that this labeler tells.
+    """
     overlaps = F.exists(exact, lambda e: (e["start"] < span["end"]) & (span["start"] < e["end"]))
     known = F.when(span["rank"] == KINDS.index("contact"), span["value"].rlike(KNOWN_HOSTS)).otherwise(span["value"].rlike(KNOWN_DIGITS))
     digits = F.length(F.regexp_replace(span["value"], "[^0-9]", ""))
     return F.struct(
         span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), overlaps.cast("int").alias("exact"),
-        known.cast("int").alias("known"), F.when(span["before"].rlike(CUES), 1).otherwise(-1).alias("cue"), F.least(digits, F.lit(20)).alias("digits"),
+        known.cast("int").alias("known"), span["before"].rlike(CUES).cast("int").alias("cue"), F.least(digits, F.lit(20)).alias("digits"),
     )
 
 
 def vote_probabilities(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[int, ...], float]:
     """Probability that spans with each vote pattern are personal data, by expectation-maximisation.
 
-    ``patterns`` pairs votes with how many spans cast them: at most 3 ** len(VOTES) rows.
+    ``patterns`` pairs votes with how many spans cast them: at most 2 ** len(VOTES) rows.
     Labelers are taken to err independently, and start as rather reliable.
     """
     prior = 0.5
@@ -113,12 +117,12 @@ def vote_probabilities(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tupl
         for votes, _n in patterns:
             odds = math.log(prior / (1 - prior))
             for vote, p, q in zip(votes, yes, no):
-                odds += {1: math.log(p / q), 0: math.log((1 - p) / (1 - q)), -1: 0.0}[vote]
+                odds += math.log(p / q) if vote else math.log((1 - p) / (1 - q))
             truth[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
         total = sum(n for _, n in patterns)
         prior = (1 + sum(n * truth[v] for v, n in patterns)) / (2 + total)
         for i in range(len(VOTES)):
-            cast = [(v[i], n * truth[v], n * (1 - truth[v])) for v, n in patterns if v[i] >= 0]
+            cast = [(v[i], n * truth[v], n * (1 - truth[v])) for v, n in patterns]
             yes[i] = (8 + sum(a for vote, a, _ in cast if vote)) / (10 + sum(a for _, a, _ in cast))
             no[i] = (2 + sum(b for vote, _, b in cast if vote)) / (10 + sum(b for _, _, b in cast))
     return truth

@@ -1,14 +1,17 @@
 """Corpus operators on small made-up documents: brute force where possible, and odd rows everywhere."""
 
+import itertools
+import math
 import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tally.llm.decontamination import benchmark_matches
 from tally.llm.factorization import quality
 from tally.llm.mixing import mix_documents
-from tally.llm.personal_data import KINDS, personal_data
+from tally.llm.personal_data import ACCEPT, KINDS, _features, _voted, exact_spans, loose_spans, personal_data, train_classifier
 from tally.llm.quality_rules import judge_documents, keep_documents
 from tally.llm.sharding import shard_records
 from tally.llm.simhash import drop_near_duplicates, near_duplicates, text_fingerprint
@@ -108,6 +111,23 @@ def test_personal_data_places(spark):
     assert found[1].exact == []
 
 
+def test_verdicts_do_not_depend_on_the_number_of_spans(spark):
+    # Made-up addresses for each combination of votes, with made-up rates at which labelers vote 1 on personal data and on the rest.
+    rows, wanted = [], {}
+    for votes in itertools.product((1, 0), repeat=3):
+        exact, known, cue = votes
+        yes, no = (math.prod(p if v else 1 - p for v, p in zip(votes, rates)) for rates in ((0.6, 0.9, 0.7), (0.05, 0.25, 0.03)))
+        text = f"{'mail to' if cue else 'seen at'} ann@post{'' if exact else 'ü'}.{'com' if known else 'zz'}"
+        rows.append((text, round(500 * (yes + no))))
+        wanted[text] = yes / (yes + no) > ACCEPT
+    texts = spark.createDataFrame(rows, "text string, n int")
+    spans = texts.select("text", "n", _voted(F.get(loose_spans(F.col("text")), F.lit(0)), exact_spans(F.col("text"))).alias("span")).cache()
+    for times in (1, 1000):
+        *weights, intercept = train_classifier(spans.select("span", F.explode(F.sequence(F.lit(1), F.col("n") * times))).select("span"))
+        score = sum((w * f for w, f in zip(weights, _features(F.col("span")))), F.lit(intercept))
+        assert {r.text: r.found for r in spans.select("text", (score > math.log(ACCEPT / (1 - ACCEPT))).alias("found")).collect()} == wanted
+
+
 def test_benchmark_items_are_found(spark, docs):
     item = "Which of these rivers runs north through the old town. The answer is the smaller one."
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
