@@ -34,10 +34,10 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 
 def train_domains(labelled: DataFrame, domains: list[str], rows: int = ROWS_PER_DOMAIN) -> np.ndarray:
-    """Word weights (buckets x domains), the biases last, from ``labelled`` (text, domain)."""
+    """Word weights (buckets x domains), the biases last, from ``labelled`` (doc_id, text, domain)."""
     known = labelled.where(F.col("domain").isin(domains))
     counts = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
-    draw = F.xxhash64("text", F.lit(11)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
+    draw = F.xxhash64("doc_id", "text", F.lit(11)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
     share = F.lit(0.0)
     for domain, n in counts.items():
         share = F.when(F.col("domain") == domain, min(1.0, rows / n)).otherwise(share)
@@ -113,7 +113,7 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float], carried: list[str],
     underscores in front.
     """
     domains, mix = list(targets), unused_name(docs.columns, "mix")
-    weights = train_domains(docs.select("text", F.col(domain).alias("domain")), domains)
+    weights = train_domains(docs.select("doc_id", "text", F.col(domain).alias("domain")), domains)
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def make():

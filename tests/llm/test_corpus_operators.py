@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tally.llm import mixing
 from tally.llm.decontamination import benchmark_matches
 from tally.llm.factorization import quality
 from tally.llm.mixing import mix_documents
@@ -49,6 +50,14 @@ def test_every_row_gets_a_result(spark, docs, labels):
     assert mixed.columns == docs.columns and mixed.where("doc_id is not null").distinct().count() == docs.where("doc_id is not null").distinct().count()
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    sizes, map_texts = [], mixing.map_texts
+    monkeypatch.setattr(mixing, "map_texts", lambda sample, *rest: sizes.append(sample.count()) or map_texts(sample, *rest))
+    copies = spark.range(3000).selectExpr("id as doc_id", "'one text in many copies' as text", "'en' as domain")
+    mixing.train_domains(copies, ["en", "de"], rows=100)
+    assert 50 < sizes[0] < 150
+
+
 def test_empty_tables(spark, docs, labels):
     none = docs.limit(0)
     assert judge_documents(none, labels.limit(0)).count() == 0
