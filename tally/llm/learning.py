@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -16,6 +16,24 @@ WORDS = re.compile(r"\w+")
 REMEMBERED = 500_000
 
 
+def text_groups(texts: Iterable[str | None], chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The numbered ``texts`` in groups of about ``chars`` characters, long texts cut after a space or line end."""
+    group, size = [], 0
+    for i, text in enumerate(texts):
+        start, text = 0, text or ""
+        while start < len(text):
+            end = start + chars - size
+            while start < end < len(text) and text[end - 1] not in " \n":
+                end += 1
+            group.append((i, text[start:end]))
+            size += len(group[-1][1])
+            start = end
+            if size >= chars:
+                yield group
+                group, size = [], 0
+    yield group
+
+
 class HashedWords(dict):
     """Maps each word to one of ``buckets`` numbers."""
 

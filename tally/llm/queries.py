@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tally.checkpoint import materialize
 from tally.llm.decontamination import benchmark_matches
 from tally.llm.factorization import quality
+from tally.llm.language_id import identify_languages
 from tally.llm.line_runs import repeated_runs
 from tally.llm.mixing import mixing_rates
 from tally.llm.personal_data import EXACT, listed, personal_data
@@ -57,8 +58,8 @@ def token_counts(spark, tables_dir):
 
 
 def _not_held_out(folds: int, held_out: int):
-    """Whether the checksum of a doc_id leaves another remainder than the held-out one."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != held_out
+    """Whether the checksum of a doc_id leaves another remainder than the held-out one; true without a doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != held_out, F.lit(True))
 
 
 def toxicity_scores(spark, tables_dir):
@@ -77,6 +78,13 @@ def quality_scores(spark, tables_dir):
     return scored.select("doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_languages(spark, tables_dir):
+    """Language of every document, learned from two thirds of the ids."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    learn = _not_held_out(3, 1)
+    return identify_languages(docs, learn).select("doc_id", (~learn).alias("held_out"), "lang_pred", "score", "familiar")
+
+
 def benchmark_leaks(spark, tables_dir):
     """Benchmark items found in documents."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
