@@ -1,9 +1,10 @@
 """Token counts of whole texts, without keeping the tokens.
 
 The tokenizer must drop white space, so that a text can be cut at any space or
-line end without changing its tokens.  Each task cuts its texts there, encodes
-every piece that it hasn't met yet, in batches of about equal bytes, and adds up
-the lengths.
+line end without changing its tokens.  Texts are cut there and taken in groups
+of about equal size.  The pieces of a group that a worker hasn't met yet are
+encoded together, and the lengths are added up.  A worker remembers them for its
+next tasks.
 """
 
 from __future__ import annotations
@@ -16,49 +17,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Characters of new pieces that are encoded at once.
-BATCH_CHARS = 1_000_000
-#: Characters of pieces whose counts a task remembers before it starts afresh.
-REMEMBERED_CHARS = 16_000_000
-
+from tally.llm.learning import text_groups
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+#: Characters of texts that are cut up at once.
+GROUP_CHARS = 1_000_000
+#: Characters of pieces whose counts a worker remembers before it starts afresh.
+REMEMBERED_CHARS = 16_000_000
 
 
 class PieceCounter:
     """Counts tokens of texts piece by piece, remembering the pieces it has met."""
 
     def __init__(self, definition: str):
-        self.tokenizer = _loaded(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, int] = {"": 0}
+        self.known: dict[str, int] = {}
         self.chars = 0
 
-    def learn(self, pieces: set[str]) -> None:
-        batch, chars = [], 0
-        for piece in pieces:
-            batch.append(piece)
-            chars += len(piece)
-            if chars >= BATCH_CHARS:
-                self._encode(batch)
-                batch, chars = [], 0
-        self._encode(batch)
-
-    def _encode(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         self.known.update(zip(pieces, map(len, encoded)))
         self.chars += sum(map(len, pieces))
 
-    def count(self, text: str) -> int:
-        pieces = text.replace("\n", " ").split(" ")
-        if self.chars > REMEMBERED_CHARS:
-            self.known, self.chars = {"": 0}, 0
-        if new := set(pieces).difference(self.known):
-            self.learn(new)
-        return sum(map(self.known.__getitem__, pieces))
+    def count(self, texts: list[str | None]) -> list[int]:
+        counts = [0] * len(texts)
+        for group in text_groups(texts, GROUP_CHARS):
+            if self.chars > REMEMBERED_CHARS:
+                self.known, self.chars = {}, 0
+            held = [(i, part.replace("\n", " ").split(" ")) for i, part in group]
+            if new := set().union(*(pieces for _, pieces in held)).difference(self.known):
+                self._learn(list(new))
+            for i, pieces in held:
+                counts[i] += sum(map(self.known.__getitem__, pieces))
+        return counts
+
+
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> PieceCounter:
+    """One counter for all tasks of a worker."""
+    return PieceCounter(definition)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -68,6 +66,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     the driver and sent along with the job.  No begin, end or padding tokens are
     added; strings of special tokens inside a text count as the library encodes
     them by default.  A null text counts as an empty one and has no tokens.
+    Repeated rows are each counted, and an empty table gives an empty result.
     Raises ValueError for a tokenizer that keeps white space.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -78,9 +77,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
         raise ValueError("the tokenizer keeps white space, so texts can't be cut at spaces")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(definition)
+        counter = _counter(definition)
         for batch in batches:
-            tokens = [counter.count(t.as_py() or "") for t in batch.column(2)]
+            tokens = counter.count(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
             )
