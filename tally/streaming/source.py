@@ -25,6 +25,15 @@ STREAM_ITEM_SCHEMA = StructType(
     ]
 )
 
+# Edges of a growing graph, with their arrival time.
+EDGE_ARRIVAL_SCHEMA = StructType(
+    [
+        StructField("received_at", TimestampType(), True),
+        StructField("src", LongType(), True),
+        StructField("dst", LongType(), True),
+    ]
+)
+
 
 def table_stream(
     spark: SparkSession,
