@@ -4,7 +4,7 @@ import math
 import os
 from decimal import Decimal
 
-TABLES = ["friend_edges", "edge_lines", "item_lines", "stream_items", "hash_params"]
+TABLES = ["friend_edges", "edge_arrivals", "edge_lines", "item_lines", "stream_items", "hash_params"]
 
 
 def data_root() -> str:
