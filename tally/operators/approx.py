@@ -9,6 +9,9 @@ from tally.checkpoint import materialize
 from tally.functions.hashing import edge_digest
 from tally.operators.triangles import triangle_count
 
+#: Values that a frequent-items sketch tracks: its counts are too high by 0.03 % of the items at most.
+TRACKED = 10_000
+
 
 def triangle_sample_estimate(simple: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """``(n_edges, n_sampled, sample_triangles, estimate)`` from a seeded sample of the edges.
@@ -39,9 +42,27 @@ def approx_triangle_count(simple: DataFrame, fraction: float = 1.0, seed: int =
 
 
 def frequent_items(items: DataFrame, phi: float = 0.01) -> DataFrame:
-    """``(item)``: the items that make up at least ``phi`` of the rows with an item."""
-    if not 0.0 < phi <= 1.0:
-        raise ValueError(f"phi must lie in (0, 1], got {phi}")
-    counts = items.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("count"))
-    n = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= F.lit(phi) * n).select("item")
+    """``(item)``: the items that make up ``phi`` of the rows with an item, and none with less than half of that.
+
+    The counts come from a frequent-items sketch, so the work after the scan
+    doesn't grow with the number of different items.  ``phi`` must be 0.001 or
+    more, the least that the sketch can tell apart.
+    """
+    if not 0.001 <= phi <= 1.0:
+        raise ValueError(f"phi must lie in [0.001, 1], got {phi}")
+    return frequent_values(item_sketch(items), 0.75 * phi).select("item")
+
+
+def item_sketch(items: DataFrame) -> DataFrame:
+    """``(n, sketch)``: number and frequent-items sketch of the non-null ``items`` (item, a BIGINT).
+
+    Every task builds a sketch of fixed size, and the sketches are merged.
+    """
+    return items.where("item is not null").agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(item, {TRACKED})").alias("sketch"))
+
+
+def frequent_values(sketched: DataFrame, share: float) -> DataFrame:
+    """``(item, est_freq)`` of the values that make up about ``share`` of the items in a sketch or more."""
+    most = min(TRACKED, int(2 / share) + 1)
+    counted = sketched.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+    return counted.where(F.col("count") >= share * F.col("n")).select("item", F.col("count").cast("double").alias("est_freq"))

@@ -65,6 +65,12 @@ def count_sketch(items: DataFrame, spec: SketchSpec, weight: str = None, item: s
     )
 
 
+def sketch_cells(freqs: DataFrame, spec: SketchSpec, by=()) -> DataFrame:
+    """``(*by, row_id, bucket, counter)`` from ``freqs`` (*by, item, freq): one sketch per group, without the cells no item reached."""
+    counter = F.sum(F.col("sign").cast("bigint") * F.col("freq")).alias("counter")
+    return _hashed(freqs, spec).groupBy(*by, "row_id", "bucket").agg(counter)
+
+
 def merge_sketches(sketches, specs) -> DataFrame:
     """Cell-wise sum of sketches; refuses sketches built under different specs."""
     sketches, specs = list(sketches), list(specs)

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import coloring as col
+from tally.operators import communities
 from tally.operators import estimates as est
 from tally.operators import graph as g
 from tally.operators import triangles as tri
+from tally.operators import wedges
 from tally.checkpoint import materialize
 from tally.sources.params import load_colorings
 from tally.sources.tables import read_table
@@ -23,6 +25,8 @@ PART_SEED = 42
 TOP_VERTICES = 20
 SWEEP_COLORS = (1, 2, 4, 8)
 SAMPLE_FRACTION = 0.5
+TARGET_PERCENTS = (10, 5, 2)
+COMMUNITY_TRUSS = 4
 
 
 def raw_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,10 +207,21 @@ def triangles_exact_by_colors(spark, tables_dir):
 
 
 def approx_triangle_count(spark, tables_dir):
-    """A fast triangle estimate within 10% of the exact count."""
-    from tally.operators.approx import approx_triangle_count as approx
+    """The triangle count to within 10%, from a sample of wedges that aims at 5%."""
+    ((_, estimate, _, _),) = wedges.triangles_within(simple_edges(spark, tables_dir), [0.05])
+    return spark.createDataFrame([(estimate,)], "estimate double")
 
-    return approx(simple_edges(spark, tables_dir))
+
+def triangle_estimate_to_target(spark, tables_dir):
+    """The triangle count to within 10%, 5% and 2%, each with an interval around it."""
+    found = wedges.triangles_within(simple_edges(spark, tables_dir), [p / 100 for p in TARGET_PERCENTS])
+    rows = [(p, *estimate) for p, (_, *estimate) in zip(TARGET_PERCENTS, found)]
+    return spark.createDataFrame(rows, "target_percent int, estimate double, lower double, upper double")
+
+
+def triangle_communities(spark, tables_dir):
+    """Members of the groups of edges that triangles link within the 4-truss."""
+    return communities.triangle_communities(simple_edges(spark, tables_dir), COMMUNITY_TRUSS)
 
 
 def triangle_sample_estimate(spark, tables_dir):

@@ -72,7 +72,7 @@ def test_growth_same_as_brute_force(spark, tmp_path, rows, files, order, min_chu
 
 
 def test_growth_goes_on_and_counts_batches_once(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("tally.streaming.growing_graph.MOST_PARTS", 2)
+    monkeypatch.setattr("tally.streaming.progress.MOST_PARTS", 2)
     out, folder = str(tmp_path / "out"), tmp_path / "in"
     start_triangle_growth(streamed(spark, folder, rows[:300], 1), out).awaitTermination()
     parts = [spark.createDataFrame(rows[a : a + 150], "received_at timestamp, src long, dst long") for a in (300, 450, 600, 750)]
