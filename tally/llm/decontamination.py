@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.expressions import unused_name
+from tally.llm.expressions import row_key, unused_name
 from tally.llm.learning import WORDS, map_texts
 
 K1, B = 1.2, 0.75
@@ -45,8 +45,8 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words[:cut], words[cut:]
 
 
-def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
-    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+def shingles(words: list[str]) -> set[tuple[str, ...]]:
+    return {tuple(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
 
 
 def _ranges(pointer: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -56,10 +56,10 @@ def _ranges(pointer: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """BM25 index of items, as (item_id, text) pairs; items without words are left out."""
+    """BM25 index of items, as (item_id, text) pairs; items of under SHINGLE words are left out."""
 
     def __init__(self, items: list[tuple]):
-        self.items = [(i, words, text) for i, text in items if (words := WORDS.findall((text or "").lower()))]
+        self.items = [(i, words, text) for i, text in items if len(words := WORDS.findall((text or "").lower())) >= SHINGLE]
         self.longest = max((len(words) for _, words, _ in self.items), default=0)
         holders: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, words, _) in enumerate(self.items):
@@ -82,11 +82,10 @@ class ItemIndex:
         self.block_pointer = np.searchsorted(first, self.pointer)
 
     @cached_property
-    def parts(self) -> list[tuple[int, set, set]]:
-        """Shingle size, shingles of the question and words of the answer; items of under SHINGLE words are one shingle."""
+    def parts(self) -> list[tuple[set, set]]:
+        """Shingles of the question and words of the answer of each item."""
         both = (question_and_answer(text) for _, _, text in self.items)
-        sized = ((min(SHINGLE, len(question)), question, answer) for question, answer in both)
-        return [(size, shingles(question, size), set(answer)) for size, question, answer in sized]
+        return [(shingles(question), set(answer)) for question, answer in both]
 
     def search(self, terms: set[str], least: float) -> list[tuple[int, float]]:
         """All items (position, score) that ``terms`` give at least ``least``."""
@@ -113,8 +112,8 @@ class ItemIndex:
             passage = words[start : start + 2 * self.longest]
             there = set(passage)
             for n, score in self.search(terms & there, least - 1e-9):
-                size, question, answer = self.parts[n]
-                asked = len(question & shingles(passage, size)) / len(question)
+                question, answer = self.parts[n]
+                asked = len(question & shingles(passage)) / len(question)
                 answered = len(answer & there) / len(answer)
                 if min(asked, answered) >= overlap:
                     best[n] = max(best.get(n, (0.0,)), (min(1.0, score), asked, answered))
@@ -125,8 +124,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.6, ove
     """One row per document and benchmark item found in it: (doc_id, item_id, score, question_overlap, answer_overlap).
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  Null and empty
-    texts match nothing, on either side.  Items with equal texts are all
-    reported, and repeated documents are reported as often as they occur.
+    texts match nothing, on either side, and neither do items of under five
+    words, which ordinary text may hold by chance.  Items with equal texts are
+    all reported, and repeated documents are reported as often as they occur.
     """
     spark = docs.sparkSession
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // INDEX_BYTES)
@@ -149,7 +149,16 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.6, ove
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    other = unused_name(docs.columns, "other")
-    bad = benchmark_matches(docs.select("doc_id", "text"), items).select(F.col("doc_id").alias(other)).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col(other)), "left_anti")
+    """``docs`` without the documents that hold a benchmark item.
+
+    Every row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    key = unused_name(docs.columns, "row_key")
+    keyed = docs.withColumn(key, row_key(docs))
+    bad = benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(bad, key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def unsearchable_items(items: DataFrame) -> DataFrame:
+    """The rows of ``items`` (item_id, text) with too few words to be told from ordinary text; they are never searched for."""
+    return items.where(F.coalesce(F.regexp_count("text", F.lit(r"(?U)\w+")), F.lit(0)) < SHINGLE)

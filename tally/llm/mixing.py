@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
-from tally.llm.expressions import unused_name
+from tally.llm.expressions import unused_name, unused_prefix
 from tally.llm.learning import WORDS, Adam, HashedWords, map_texts
 
 BUCKETS = 1 << 14
@@ -132,8 +132,9 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float], carried: list[str],
     members = materialize(map_texts(docs, kept, make, f"`{mix}` struct<tokens: bigint, posterior: array<double>>", [kind]), "domain-members")
     steps = fit_rates(members, mix, [targets[d] for d in domains], least)
     posterior = F.col(mix)["posterior"]
-    rated = members.withColumn(f"{mix}_rate", _rate(posterior, steps, least))
-    rate = F.col(f"{mix}_rate")
+    rated_as = unused_prefix(docs.columns, f"{mix}_rate")
+    rated = members.withColumn(rated_as, _rate(posterior, steps, least))
+    rate = F.col(rated_as)
     draw = F.xxhash64("doc_id", F.lit(13)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
     copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
     by_domain = F.map_from_arrays(F.lit(domains), posterior)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
-from tally.llm.expressions import WORD_GAP, bind, unused_name, words_of
+from tally.llm.expressions import WORD_GAP, bind, unused_name, unused_prefix, words_of
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -170,7 +170,7 @@ def judge_documents(
     an empty table gives an empty result.
     """
     carried = docs.columns if carried is None else carried
-    name, at = unused_name(docs.columns, "quality"), unused_name(docs.columns, "stratum_key")
+    name, at = unused_name(docs.columns, "quality"), unused_prefix(docs.columns, "stratum_key")
     measured = materialize(
         docs.select(
             *dict.fromkeys([*carried, "doc_id"]),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
-from tally.llm.expressions import unused_name
+from tally.llm.expressions import unused_name, unused_prefix
 
 #: Sampled keys per range; more make the ranges more even.
 SAMPLES_PER_RANGE = 24
@@ -82,7 +82,7 @@ def shard_records(records: DataFrame, key: list[Column], size: Column, shards: i
     """
     taken = records.columns
     shard, slot = unused_name(taken, "shard"), unused_name(taken, "slot")
-    place = unused_name(taken, "place")
+    place = unused_prefix(taken, "place")
     first, rest = F.xxhash64(key[0]), F.xxhash64(*key[1:], *(F.col(f"`{c}`") for c in taken))
     placed = records.withColumn(
         place, F.struct(first.alias("k1"), rest.alias("k2"), F.greatest(F.lit(1), F.coalesce(size, F.lit(1))).cast("long").alias("size"))

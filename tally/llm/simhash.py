@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
 from tally.llm.bk_forest import linked_groups
-from tally.llm.expressions import unused_name
+from tally.llm.expressions import row_key, unused_name
 from tally.operators.components import connected_components
 
 SEED = 42
@@ -132,17 +132,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Of rows that share that doc_id one is kept, whichever comes first by a hash
-    of its columns.
+    Rows are compared one by one: different texts under one doc_id, or without
+    one, are documents of their own.  A null doc_id counts as the largest.  Of
+    rows that share the smallest doc_id one is kept, whichever comes first by a
+    hash of its columns.
     """
-    copies = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    kept = copies.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(F.xxhash64(*docs.columns)).alias("first_row")).where("n > 1")
-    other = unused_name(docs.columns, "other")
-    chosen = docs.join(kept.withColumnRenamed("doc_id", other), F.col("doc_id").eqNullSafe(F.col(other)), "left_semi")
-    if repeated.isEmpty():
-        return chosen
-    rows = repeated.select(F.col("doc_id").alias(other), "first_row")
-    is_first = F.xxhash64(*docs.columns) == F.col("first_row")
-    marked = chosen.join(rows, F.col("doc_id").eqNullSafe(F.col(other)), "left")
-    return marked.where(F.col("first_row").isNull() | is_first).select(*docs.columns).dropDuplicates()
+    key = unused_name(docs.columns, "row_key")
+    keyed = docs.withColumn(key, row_key(docs))
+    found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = materialize(found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(key)).count(), "kept-rows")
+    repeated = kept.where("count > 1").select(key)
+    chosen = keyed.join(kept.select(key), key, "left_semi")
+    if not repeated.isEmpty():
+        # rows that are equal in all columns share their key
+        once = chosen.join(repeated, key, "left_semi").dropDuplicates([key])
+        chosen = chosen.join(repeated, key, "left_anti").unionByName(once)
+    return chosen.select(*(F.col(f"`{c}`") for c in docs.columns))

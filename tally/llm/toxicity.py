@@ -3,8 +3,10 @@
 Only whole documents are labelled, yet a few sentences make them toxic.  Every
 sentence gets a probability from its words, and a document is toxic unless all
 its sentences are clean: 1 - product of (1 - p), the noisy-or.  Weights of telling
-words and word stems are fitted to document labels through that formula, and the fitted model then shows
-which sentences offend.
+words and word stems are fitted to document labels through that formula, and the
+fitted model then shows which sentences offend.  A sentence without a telling
+word has probability 0, so that length alone makes no text toxic; what remains
+is one probability for every document to be toxic for no visible reason.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ LEAST_DOCUMENTS, LEAST_DEVIATION = 10, 5.0
 #: Features used at most, the most telling first.
 MOST_FEATURES = 20_000
 STEPS = 200
+#: Log-odds from which the words of a sentence have to lift it.
+NEUTRAL = -6.0
+#: Sentences below this probability don't count in a score, or their traces would add up in a long text.
+FAINT = 0.02
 
 
 def word_features(word: str) -> list[int]:
@@ -53,22 +59,27 @@ class WordTable(dict):
         return made
 
 
+def evidence_of(z: np.ndarray) -> np.ndarray:
+    """-log(1 - p) for sentences with word weights ``z``: nothing at 0 or below."""
+    return np.maximum(0.0, np.logaddexp(0, z + NEUTRAL) - np.logaddexp(0, NEUTRAL))
+
+
 def fit(ids: np.ndarray, sentence_of: np.ndarray, doc_of: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """``size`` feature weights and, last, the bias of a sentence.
+    """``size`` feature weights and, last, the log-odds of a document without any telling word.
 
     ``ids`` and ``sentence_of`` have one entry per feature found in a sentence,
     ``doc_of`` one per sentence, ``labels`` one per document.
     """
     weights = np.zeros(size + 1)
-    weights[-1] = -6.0
+    weights[-1] = NEUTRAL
     steps = Adam(weights, 0.1)
     n_docs, n_sentences = len(labels), len(doc_of)
     for _ in range(STEPS if n_sentences else 0):
-        z = weights[-1] + np.bincount(sentence_of, weights[ids], n_sentences)
-        evidence = np.bincount(doc_of, np.logaddexp(0, z), n_docs)
-        pull = np.where(labels > 0, -1 / np.expm1(np.clip(evidence, 1e-6, 50)), 1.0)
-        slope = sigmoid(z) * pull[doc_of] / n_docs
-        steps.update(np.append(np.bincount(ids, slope[sentence_of], size), slope.sum()))
+        z = np.bincount(sentence_of, weights[ids], n_sentences)
+        evidence = np.bincount(doc_of, evidence_of(z), n_docs) + np.logaddexp(0, weights[-1])
+        pull = np.where(labels > 0, -1 / np.expm1(np.clip(evidence, 1e-6, 50)), 1.0) / n_docs
+        slope = np.where(z >= 0, sigmoid(z + NEUTRAL), 0.0) * pull[doc_of]
+        steps.update(np.append(np.bincount(ids, slope[sentence_of], size), sigmoid(weights[-1]) * pull.sum()))
     return weights
 
 
@@ -90,7 +101,7 @@ def telling_features(sample: DataFrame) -> np.ndarray:
 
 
 def train(sample: DataFrame) -> dict[int, float]:
-    """Weight by feature number, and the bias under -1, fitted to a bounded ``sample`` (text, label 0 or 1)."""
+    """Weight by feature number, and that of the document itself under -1, fitted to a bounded ``sample`` (text, label 0 or 1)."""
     sample = materialize(sample, "toxicity-sample")
     telling = telling_features(sample)
     sent = sample.sparkSession.sparkContext.broadcast({int(f): i for i, f in enumerate(telling)})
@@ -127,15 +138,18 @@ def score_toxicity(docs: DataFrame, weights: dict[int, float], offending: float
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def make():
-        weights, bias = sent.value, sent.value[-1]
+        weights, alone = sent.value, np.logaddexp(0, sent.value[-1])
         of_word = WordTable(lambda word: sum(weights.get(f, 0.0) for f in word_features(word)))
 
         def of_text(text: str) -> tuple:
             sentences = sentences_of(text)
-            z = np.array([bias + sum(map(of_word.__getitem__, words)) for _, words in sentences])
-            p = sigmoid(z)
+            if not sentences:
+                return 0.0, []
+            evidence = evidence_of(np.array([sum(map(of_word.__getitem__, words)) for _, words in sentences]))
+            p = -np.expm1(-evidence)
+            evidence[p < FAINT] = 0.0
             bad = [{"start": a, "end": b, "score": float(x)} for ((a, b), _), x in zip(sentences, p) if x >= offending]
-            return float(-np.expm1(-np.logaddexp(0, z).sum())), bad
+            return float(-np.expm1(-evidence.sum() - alone)), bad
 
         return of_text
 
@@ -145,6 +159,10 @@ def score_toxicity(docs: DataFrame, weights: dict[int, float], offending: float
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Train on the ``labels`` (doc_id, toxic) where ``learn`` holds, and score all of ``docs``."""
+    """Train on the ``labels`` (doc_id, toxic) where ``learn`` holds, and score all of ``docs``.
+
+    Repeated rows are scored alike.  Without any label all scores are close to
+    0, and an empty table gives an empty result.
+    """
     learn = F.lit(True) if learn is None else learn
     return score_toxicity(docs, train(labelled_sample(docs, labels, "toxic", learn, rows)))

@@ -145,8 +145,8 @@ def test_benchmark_items_are_found(spark, docs):
 
 
 def test_items_with_a_short_question_are_found(spark):
-    # Made-up items: first sentences of one and three words, and items of fewer words than a shingle.
-    texts = ["Rivers. The smaller one runs north through the old town.", "Name the river. It runs north.", "Smaller river", "Quietly"]
+    # Made-up items: first sentences of one and three words, and an item of five words.
+    texts = ["Rivers. The smaller one runs north through the old town.", "Name the river. It runs north.", "Smaller rivers run north quietly"]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
     leaks = [(i, "Word " * 90 + text + " word" * 90) for i, text in enumerate(texts)] + [(9, "River smaller, word " * 9)]
     found = benchmark_matches(spark.createDataFrame(leaks, "doc_id long, text string"), items).collect()
