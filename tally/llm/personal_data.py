@@ -1,9 +1,10 @@
 """Personal data in texts: exact patterns, widened by weakly supervised spans.
 
 The exact patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers.  Looser patterns propose further spans.  Three labelers vote on each:
-whether it agrees with an exact pattern, whether its ends appear in a list of
-known ones, and whether a telling word stands before it.  Expectation-
+numbers.  Looser patterns propose further spans, also of secrets such as access
+tokens, which have no exact pattern.  Three labelers vote on each: whether it
+has an exact form, whether it looks like known ones, and whether a telling word
+stands before it.  Expectation-
 maximisation over the counted vote patterns estimates how reliable each labeler
 is, and a logistic regression trained on the resulting probabilities decides
 about spans by votes and shape.  Accepted spans are added to the exact ones.
@@ -30,14 +31,27 @@ EXACT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Looser patterns: anything around an @, and at least seven digits with separators.
-LOOSE = {"contact": r"(?<![^\s@])[^\s@]++@[^\s@]++", "number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+"}
+_CODE = r"[A-Za-z0-9_+/=-]"
+#: Looser patterns: anything around an @, at least seven digits with separators, and long codes of letters and digits.
+LOOSE = {
+    "contact": r"(?<![^\s@])[^\s@]++@[^\s@]++",
+    "number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+",
+    "secret": rf"(?<!{_CODE})(?=[^0-9\s]*+[0-9])(?=[^A-Za-z\s]*+[A-Za-z]){_CODE}{{20,}}+",
+}
 KINDS = (*EXACT, *LOOSE)
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Last labels of common host names, and first digits of card and phone numbers.
 KNOWN_HOSTS = r"(?i)\.(com|org|net|edu|gov|info|io|de|fr|es|uk)\W*$"
 KNOWN_DIGITS = r"^(?:[3-6]|00|1[ (.-])"
-#: Words that announce personal data, within the characters before it.
+#: Forms of common keys: hash digests in hexadecimal, and prefixes that services give to theirs.
+KEY_FORMS = (
+    r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}"
+    r"|AKIA[0-9A-Z]{16}|AIza[A-Za-z0-9_-]{35}|gh[pousr]_[A-Za-z0-9]{36}|glpat-.+|xox[abprs]-.+|sk[_-].+|eyJ.+)$"
+)
+#: Letters and digits that take turns as in random codes, not as in a word with a number.
+MIXED = r"(?:[0-9][^0-9]++){4}"
+#: Words that announce a secret, and those that announce other personal data, within the characters before it.
+SECRET_CUES = r"(?i)(?:key|token|secret|passw(?:or)?d|pwd|bearer|credentials?)\b[^\n]*$"
 CUES = r"(?i)\b(call|phone|tel|fax|mobile|mail|e-mail|contact|card|account|passport|write to)\b[^\n]*$"
 CUE_CHARS = 30
 VOTES = ("exact", "known", "cue")
@@ -85,22 +99,25 @@ def exact_spans(text: Column) -> Column:
 def loose_spans(text: Column) -> Column:
     """Spans of the looser patterns."""
     none = F.array().cast("array<struct<start: int, rank: int, end: int, value: string, before: string>>")
-    guard = {"contact": F.contains(text, F.lit("@")), "number": text.rlike("[0-9]")}
+    guard = {"contact": F.contains(text, F.lit("@")), "number": text.rlike("[0-9]"), "secret": text.rlike(f"{_CODE}{{20}}")}
     return F.concat(*(F.when(guard[k], _spans(text, LOOSE[k], k)).otherwise(none) for k in LOOSE))
 
 
 def _voted(span: Column, exact: Column) -> Column:
-    """A loose span's place, votes (1 or 0) and number of digits.
+    """A loose span's place, votes (1 or 0), number of digits, and whether an exact span overlaps it.
 
     A missing telling word is a vote too: how often the word stands before
     personal data and before the rest is all that this labeler tells.
     """
     overlaps = F.exists(exact, lambda e: (e["start"] < span["end"]) & (span["start"] < e["end"]))
-    known = F.when(span["rank"] == KINDS.index("contact"), span["value"].rlike(KNOWN_HOSTS)).otherwise(span["value"].rlike(KNOWN_DIGITS))
+    value, of_kind = span["value"], lambda kind: span["rank"] == KINDS.index(kind)
+    known = F.when(of_kind("contact"), value.rlike(KNOWN_HOSTS)).when(of_kind("secret"), value.rlike(MIXED)).otherwise(value.rlike(KNOWN_DIGITS))
+    form = F.when(of_kind("secret"), value.rlike(KEY_FORMS)).otherwise(overlaps)
+    cue = F.when(of_kind("secret"), span["before"].rlike(SECRET_CUES)).otherwise(span["before"].rlike(CUES))
     digits = F.length(F.regexp_replace(span["value"], "[^0-9]", ""))
     return F.struct(
-        span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), overlaps.cast("int").alias("exact"),
-        known.cast("int").alias("known"), span["before"].rlike(CUES).cast("int").alias("cue"), F.least(digits, F.lit(20)).alias("digits"),
+        span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), form.cast("int").alias("exact"),
+        known.cast("int").alias("known"), cue.cast("int").alias("cue"), F.least(digits, F.lit(20)).alias("digits"), overlaps.alias("taken"),
     )
 
 
@@ -130,7 +147,8 @@ def vote_probabilities(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tupl
 
 def _features(span: Column) -> list[Column]:
     flags = [(span[v] == value).cast("double") for v in VOTES for value in (1, 0)]
-    return [*flags, (span["rank"] == KINDS.index("contact")).cast("double"), (span["digits"] / 20).cast("double")]
+    kinds = [(span["rank"] == KINDS.index(k)).cast("double") for k in ("contact", "secret")]
+    return [*flags, *kinds, (span["digits"] / 20).cast("double")]
 
 
 def train_classifier(spans: DataFrame) -> list[float]:
@@ -143,7 +161,7 @@ def train_classifier(spans: DataFrame) -> list[float]:
         by_votes[votes] = by_votes.get(votes, 0) + r["count"]
     truth = vote_probabilities(list(by_votes.items()))
     if not rows:
-        return [0.0] * (2 * len(VOTES) + 2) + [-30.0]
+        return [0.0] * (2 * len(VOTES) + 3) + [-30.0]
     soft = [
         (r["rank"], r["digits"], *votes, label, r["count"] * weight)
         for r in rows
@@ -162,7 +180,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, exact, added) for every row of ``docs`` (doc_id, text): arrays of spans with start, rank in KINDS and end.
 
     Added spans don't overlap exact ones.  A null text counts as an empty one
-    and has no spans.
+    and has no spans.  Repeated rows get the same spans, and an empty table gives
+    an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     both = bind(F.struct(exact_spans(text).alias("exact"), loose_spans(text).alias("loose")), lambda s: F.struct(
@@ -172,7 +191,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = materialize(docs.select("doc_id", both.alias("found")).select("doc_id", "found.*"), "personal-data")
     *weights, intercept = train_classifier(found.select(F.explode("loose").alias("span")))
     score = lambda s: sum((w * f for w, f in zip(weights, _features(s))), F.lit(intercept))
-    new = F.filter("loose", lambda s: (s["exact"] == 0) & (score(s) > math.log(ACCEPT / (1 - ACCEPT))))
+    new = F.filter("loose", lambda s: ~s["taken"] & (score(s) > math.log(ACCEPT / (1 - ACCEPT))))
     return found.select("doc_id", "exact", F.transform(new, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))).alias("added"))
 
 
