@@ -24,6 +24,8 @@ from tally.operators.triangles import oriented_edges, triangle_count
 
 #: Wedges of the first sample.
 FIRST_SAMPLE = 50_000
+#: Samples of up to so many wedges, 16 bytes each, are sent to all edges; larger ones are shuffled.
+SENT_WEDGES = 2_000_000
 
 
 def poisson_interval(found: int, failure: float) -> tuple[float, float]:
@@ -40,8 +42,8 @@ def poisson_interval(found: int, failure: float) -> tuple[float, float]:
     return (cross(found, 1e-300) if found else 0.0), cross(max(found, 1e-300), 2 * found + 4 * limit)
 
 
-def _closed(lists: DataFrame, edges: DataFrame, share: float, seed: int) -> int:
-    """How many of a ``share`` of all wedges in ``lists`` (u, nu) are closed by one of ``edges``."""
+def _closed(lists: DataFrame, edges: DataFrame, share: float, wedges: float, seed: int) -> int:
+    """How many of a ``share`` of all ``wedges`` in ``lists`` (u, nu) are closed by one of ``edges``."""
     draw = lambda *parts: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "u", *parts), 11) / float(1 << 53)
     size = F.size("nu")
     wanted = share * size * (size - 1) / 2
@@ -52,7 +54,8 @@ def _closed(lists: DataFrame, edges: DataFrame, share: float, seed: int) -> int:
     pairs = drawn.select("nu", first.alias("i"), second.alias("j")).select(
         F.get("nu", F.col("i")).alias("a"), F.get("nu", F.col("j") + (F.col("j") >= F.col("i")).cast("int")).alias("b")
     )
-    return pairs.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).join(edges, ["src", "dst"]).count()
+    ends = pairs.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+    return edges.join(F.broadcast(ends) if share * wedges <= SENT_WEDGES else ends, ["src", "dst"]).count()
 
 
 def triangles_within(simple: DataFrame, errors: list[float], seed: int = 42, failure: float = 0.001, min_chunk: int = DEFAULT_MIN_CHUNK) -> list[tuple]:
@@ -64,20 +67,20 @@ def triangles_within(simple: DataFrame, errors: list[float], seed: int = 42, fai
     """
     if any(not 0 < e < 1 for e in errors):
         raise ValueError(f"relative errors must lie between 0 and 1, got {errors}")
-    simple = materialize(simple, "edges")
     oriented = materialize(oriented_edges(simple, min_chunk=min_chunk)[0], "oriented")
+    edges = oriented.select(F.least("u", "v").alias("src"), F.greatest("u", "v").alias("dst"))
     lists = materialize(oriented.groupBy("u").agg(F.collect_list("v").alias("nu")).where(F.size("nu") > 1), "out-lists")
     size = F.size("nu").cast("long")
     n_edges, wedges = lists.agg(F.sum(size), F.sum(size * (size - 1) / 2)).first()
     tail = failure / (2 * len(errors) + 1)
     exact, found = None, []
     first = min(1.0, FIRST_SAMPLE / wedges) if wedges else 1.0
-    least = poisson_interval(_closed(lists, simple, first, seed), tail)[0] / first if first < 1 else 0.0
+    least = poisson_interval(_closed(lists, edges, first, wedges, seed), tail)[0] / first if first < 1 else 0.0
     for i, error in enumerate(errors, 1):
         interval = None
         share = 1.2 * -2 * math.log(tail) / error**2 / least if least else 1.0
         if share * (wedges or 0) < (n_edges or 0):
-            low, high = (x / share for x in poisson_interval(_closed(lists, simple, share, seed + i), tail))
+            low, high = (x / share for x in poisson_interval(_closed(lists, edges, share, wedges, seed + i), tail))
             if high - low <= 2 * error * low:
                 interval = (2 * low * high / (low + high), low, high)
         if interval is None:
