@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tally.llm import line_runs
 from tally.llm.line_runs import delete_repeated_runs
 
 
@@ -42,3 +43,11 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.text) for r in delete_repeated_runs(docs, least=4).where("text is not null").collect())
     assert got == [(0, "x y\nz w"), (2, ""), (3, ""), (3, "")]
     assert delete_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_splits_intervals_of_very_common_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_runs, "LARGE_INTERVAL", 5)
+    texts = ["common line\n" + tail for tail in ["a b c", "a b c", "d e f", "a b c\nd e f", ""] * 8]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = delete_repeated_runs(docs, least=5).orderBy("doc_id").collect()
+    assert [[x for x in r.text.split("\n") if x.strip()] for r in kept] == brute_force(texts, 5)
