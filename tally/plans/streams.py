@@ -19,6 +19,7 @@ from tally.checkpoint import fresh_folder
 from tally.sources.params import load_sketch_spec
 from tally.sources.tables import read_table
 from tally.streaming import items as st
+from tally.streaming import minutes
 from tally.streaming.source import ITEM_LINE_SCHEMA, STREAM_ITEM_SCHEMA, arrival_second, stored_table_stream
 
 LO, HI = 1, 10000
@@ -123,8 +124,8 @@ def minute_item_counts(spark, tables_dir):
     """Per minute of sending: on-time rows, on-time in-range rows and late rows."""
     out = fresh_folder(spark, "minute-counts")
     items = stored_table_stream(spark, tables_dir, "stream_items", STREAM_ITEM_SCHEMA)
-    st.await_all([st.start_minute_counts(items, out, LO, HI)])
-    return st.read_minute_counts(spark, out)
+    st.await_all([minutes.start_minute_counts(items, out, LO, HI)])
+    return minutes.minute_counts(spark, out)
 
 
 def valid_landed(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -10,9 +10,7 @@ as a table with Spark's state store reader:
 * ``arrival_deltas`` keys lines by both, for stored per-batch item counts that
   let any prefix of batches be replayed exactly;
 * ``count_sketch_cells`` keeps a count sketch directly in at most D x W cells,
-  for streams whose exact frequencies are too many to keep;
-* ``minute_counts`` counts rows per minute of sending, split into on-time and
-  late rows.
+  for streams whose exact frequencies are too many to keep.
 
 ``kind`` is ``in_range``, ``other`` (a valid item outside the range) or ``bad``
 (a malformed line); ``item`` is kept for in-range items only.  No watermark is
@@ -35,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.hashing import SketchSpec, sketch_bucket, sketch_sign
 from tally.operators.frequency import check_range
 from tally.sources.item_text import parse_item_lines
-from tally.streaming.source import arrival_second, floor_to, minute_of, path_status
+from tally.streaming.source import arrival_second, floor_to, path_status
 
 HOUR_US = 3_600_000_000
 
@@ -214,33 +212,6 @@ def read_sketch(spark: SparkSession, out_dir: str, spec: SketchSpec) -> DataFram
     )
 
 
-def minute_counts(items: DataFrame, lo: int, hi: int, grace_minutes: int = 2) -> DataFrame:
-    """Streaming per-minute counts by send time, split into on-time and late rows.
-
-    A row belongs to the minute of its ``sent_at``; it is late when it arrives at
-    or after that minute's end plus ``grace_minutes``.
-    """
-    check_range(lo, hi)
-    minute = minute_of(F.col("sent_at"))
-    bound = F.timestamp_micros(F.unix_micros(minute) + F.lit((grace_minutes + 1) * 60_000_000))
-    late, inside = F.col("received_at") >= bound, F.col("item").between(F.lit(lo), F.lit(hi))
-    return (
-        items.where(F.col("item").isNotNull())
-        .groupBy(minute.alias("minute_start"))
-        .agg(F.count_if(~late).alias("n_items"), F.count_if(~late & inside).alias("n_in_range"), F.count_if(late).alias("n_late"))
-    )
-
-
-def start_minute_counts(items: DataFrame, out_dir: str, lo: int, hi: int, trigger: dict = None) -> StreamingQuery:
-    return _start(minute_counts(items, lo, hi), f"{out_dir}/progress/minutes", trigger)
-
-
-def read_minute_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(minute_start, n_items, n_in_range, n_late)`` as stored so far."""
-    values = "n_items: bigint, n_in_range: bigint, n_late: bigint"
-    return stored_state(spark, f"{out_dir}/progress/minutes", "minute_start: timestamp", values)
-
-
 def start_item_ingest(lines: DataFrame, out_dir: str, trigger: dict = None) -> StreamingQuery:
     """Append every line to ``out_dir/lines``: typed if valid, else with its text and the reason.
 
