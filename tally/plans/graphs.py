@@ -13,6 +13,7 @@ from tally.operators import coloring as col
 from tally.operators import communities
 from tally.operators import estimates as est
 from tally.operators import graph as g
+from tally.operators import suggestions
 from tally.operators import triangles as tri
 from tally.operators import wedges
 from tally.checkpoint import materialize
@@ -27,6 +28,7 @@ SWEEP_COLORS = (1, 2, 4, 8)
 SAMPLE_FRACTION = 0.5
 TARGET_PERCENTS = (10, 5, 2)
 COMMUNITY_TRUSS = 4
+SUGGESTED_LINKS = 10
 
 
 def raw_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,6 +226,11 @@ def triangle_communities(spark, tables_dir):
     return communities.triangle_communities(simple_edges(spark, tables_dir), COMMUNITY_TRUSS)
 
 
+def link_suggestions(spark, tables_dir):
+    """For every vertex, the ten new links that would close the most triangles."""
+    return suggestions.link_suggestions(simple_edges(spark, tables_dir), SUGGESTED_LINKS)
+
+
 def triangle_sample_estimate(spark, tables_dir):
     """The triangle count estimated from a seeded half of the edges."""
     from tally.operators.approx import triangle_sample_estimate as sampled
