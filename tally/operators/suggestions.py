@@ -57,10 +57,10 @@ def _neighbour_pairs(links: DataFrame, hubs: list[int]) -> DataFrame:
 def _hub_partners(vertices: DataFrame, k: int, min_chunk: int) -> DataFrame:
     """``(vertex, suggested, near, shared)``: for each vertex, enough of those that share the most hubs with it."""
     members = vertices.where("hubs > 0")
-    sets = members.select("hubs").distinct()
-    shared = F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
     # at most 2 ** HUBS sets
-    ranked = members.select(F.col("vertex").alias("suggested"), F.col("hubs").alias("other_hubs")).join(F.broadcast(sets), shared > 0)
+    sets = [F.lit(r["hubs"]) for r in members.select("hubs").distinct().collect()]
+    shared = F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
+    ranked = members.select(F.col("vertex").alias("suggested"), F.col("hubs").alias("other_hubs"), F.explode(F.array(*sets)).alias("hubs")).where(shared > 0)
     order = ["hubs", "unshared", "suggested"]
     lists = ranked.select("hubs", (-shared).alias("unshared"), "suggested").repartitionByRange(*order).sortWithinPartitions(*order)
     lists = materialize(lists.withColumn("number", F.monotonically_increasing_id()), "hub-partners")
