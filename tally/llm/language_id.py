@@ -2,8 +2,9 @@
 
 Each language gets an interpolated Kneser-Ney model of the characters in its
 words.  Spark counts the words of all labelled texts and from them the character
-sequences; the most frequent ones become sorted arrays of hashes with their
-log-probabilities, which are searched by bisection.  A text is in the language
+sequences.  They become sorted arrays of hashes with their log-probabilities,
+which are searched by bisection; where a language has too many for that, the
+same models stay in tables that are joined with the texts.  A text is in the language
 whose model needs the fewest nats per character.  Texts that were kept out of
 the counts then calibrate two things: how sure a lead is, and from which cost on
 a text looks like none of the languages.
@@ -12,19 +13,22 @@ a text looks like none of the languages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
+from tally.llm.language_tables import table_costs
 from tally.llm.learning import text_groups
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Characters that a model sees at once, the predicted one included.
 ORDER = 5
-#: Different character sequences in the model of one language, the most frequent ones.
+#: Models of up to so many different character sequences per language are sent to the workers; larger ones stay in tables.
 MOST_SEQUENCES = 200_000
 #: Labelled texts that are kept out of the counts to calibrate, on average.
 CALIBRATION_ROWS = 4_000
@@ -161,28 +165,32 @@ class LanguageModels:
 
 
 def character_sequences(texts: DataFrame) -> DataFrame:
-    """(lang, sequence, n): the most frequent character sequences of each language in all of ``texts`` (text, lang)."""
+    """(lang, sequence, n): how often each language has each character sequence in all of ``texts`` (text, lang)."""
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     counted = texts.select("lang", words).where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
     cut = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-    held = counted.select("lang", "n", F.explode(cut).alias("sequence")).groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
-    # counts per frequency tell where the cut lies without sorting all sequences of a language
-    spectrum = held.groupBy("lang", "n").agg(F.count("*").alias("many"))
-    above = Window.partitionBy("lang").orderBy(F.desc("n"))
-    least = spectrum.withColumn("kept", F.sum("many").over(above)).where(F.col("kept") <= MOST_SEQUENCES)
-    return held.join(F.broadcast(least.groupBy("lang").agg(F.min("n").alias("least"))), "lang").where("n >= least").drop("least")
+    return counted.select("lang", "n", F.explode(cut).alias("sequence")).groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
 
 
-def train_languages(texts: DataFrame) -> LanguageModels:
-    """Character models from all of ``texts`` (text, lang)."""
-    rows = character_sequences(texts).toArrow()
+def train_languages(sequences: DataFrame) -> LanguageModels:
+    """Character models from all of ``sequences`` (lang, sequence, n)."""
+    rows = sequences.toArrow()
     names, counts = np.array(rows.column("lang").to_pylist(), object), rows.column("n").to_numpy()
     text = "".join(rows.column("sequence").to_pylist()).encode("utf-32-le")
     codes = np.frombuffer(text, np.uint32).astype(np.uint64).reshape(-1, ORDER)
     return LanguageModels({x: KneserNey(codes[names == x], counts[names == x]) for x in set(names.tolist())})
 
 
+def count_words(texts: list[str | None]) -> list[Counter]:
+    """How often each text has each of its words."""
+    found = [Counter() for _ in texts]
+    for group in text_groups(texts, PIECE):
+        for i, piece in group:
+            found[i].update(LETTERS.findall(piece.lower()))
+    return found
+
+
 def language_costs(docs: DataFrame, column: str, models: LanguageModels) -> DataFrame:
     """``column`` of ``docs`` and ``costs``: nats per character of the whole text in each language, null without letters."""
     sent = docs.sparkSession.sparkContext.broadcast(models)
@@ -212,15 +220,22 @@ def identify_languages(docs: DataFrame, learn: Column | None = None) -> DataFram
     known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
     share = min(0.1, CALIBRATION_ROWS / max(1, known.count()))
     held_back = F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20))
-    models = train_languages(known.where(~held_back))
-    if not models.languages:
+    sequences = materialize(character_sequences(known.where(~held_back)), "character-sequences")
+    sizes = {r["lang"]: r["count"] for r in sequences.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
         return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("familiar"))
-    spread, most = calibrate(language_costs(known.where(held_back), "lang", models), models.languages)
+    if max(sizes.values()) <= MOST_SEQUENCES:
+        models = train_languages(sequences)
+        costs_of = lambda texts, column: language_costs(texts, column, models)
+    else:
+        costs_of = lambda texts, column: table_costs(texts, column, sequences, languages, ORDER, count_words)
+    spread, most = calibrate(costs_of(known.where(held_back), "lang"), languages)
     least = F.array_min("costs")
-    of_least = F.element_at(F.array(*map(F.lit, models.languages)), F.array_position("costs", least).cast("int"))
+    of_least = F.element_at(F.array(*map(F.lit, languages)), F.array_position("costs", least).cast("int"))
     likeliest = F.when(F.col("costs").isNotNull(), of_least)
     score = 1 / F.aggregate("costs", F.lit(0.0), lambda total, c: total + F.exp((least - c) / spread))
-    return language_costs(docs, "doc_id", models).select(
+    return costs_of(docs, "doc_id").select(
         "doc_id", F.coalesce(likeliest, F.lit("und")).alias("lang_pred"), F.coalesce(score, F.lit(0.0)).alias("score"),
         F.coalesce(least <= most, F.lit(False)).alias("familiar"),
     )

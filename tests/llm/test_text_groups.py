@@ -86,6 +86,23 @@ def test_nothing_to_learn_from(documents):
 
 
 def test_rare_sequences_are_left_out(monkeypatch, documents):
+    """Out of the models that workers hold, but not out of the counts."""
     monkeypatch.setattr(language_id, "MOST_SEQUENCES", 12)
-    rows = language_id.character_sequences(documents.where("lang is not null")).collect()
-    assert 0 < Counter(r.lang for r in rows)["aa"] <= 12 and min(r.n for r in rows) > 100
+    labelled = documents.where("lang is not null")
+    wanted = Counter()
+    for row in labelled.collect():
+        for word in (row.text or "").lower().split():
+            padded = " " * (ORDER - 1) + word + " "
+            wanted.update((row.lang, padded[i : i + ORDER]) for i in range(len(word) + 1))
+    assert {(r.lang, r.sequence): r.n for r in language_id.character_sequences(labelled).collect()} == wanted
+
+
+def test_large_models_give_the_same_result(monkeypatch, documents):
+    learn = documents.doc_id % 3 != 1
+    rows = lambda: sorted(((r.doc_id or -1, r.lang_pred, r.familiar, r.score) for r in identify_languages(documents, learn).collect()))
+    held = rows()
+    monkeypatch.setattr(language_id, "MOST_SEQUENCES", 12)
+    monkeypatch.setattr(language_id, "train_languages", None)
+    joined = rows()
+    assert [r[:3] for r in joined] == [r[:3] for r in held]
+    assert np.allclose([r[3] for r in joined], [r[3] for r in held])
