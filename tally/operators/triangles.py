@@ -6,15 +6,16 @@ Method (degree-ordered edge iteration):
    its higher endpoint.  A vertex then has at most ``sqrt(2m)`` out-neighbours,
    because all of them have at least its degree and degrees sum to ``2m``; this
    bounds every adjacency list, hubs included.
-2. Build out-adjacency lists ``N+(u)`` with one ``groupBy``.
+2. Build out-adjacency lists ``N+(u)``, in that order, with one ``groupBy``.
 3. For every oriented edge ``u -> v`` the triangles whose two lowest vertices
    are ``u`` and ``v`` are exactly ``N+(u) ∩ N+(v)``: each triangle is found once,
-   at its lowest edge, without emitting any pair of neighbours.
+   at its lowest edge, without emitting any pair of neighbours.  All of ``N+(v)``
+   comes after ``v``, so only the part of ``N+(u)`` after ``v`` is sent to ``v``.
 
 The join that brings ``N+(v)`` to the edges is keyed by ``v``, whose in-degree is
-unbounded for hubs, so it goes through ``salted_join``.  The join that brings
-``N+(u)`` has at most ``sqrt(2m)`` rows per key, but every row carries the
-whole list, so keys whose work ``|N+(u)|^2`` is large are salted too.  All steps take an
+unbounded for hubs, so it goes through ``salted_join``.  A list ``N+(u)`` is sent
+once per entry, so lists whose work ``|N+(u)|^2`` is large are first dealt to
+several tasks.  All steps take an
 optional group key ``by``: vertices are then ``(*by, vertex)`` and each group is
 an independent graph, which is how colour classes, edge parts and several
 colourings are counted in one plan.
@@ -27,13 +28,13 @@ from pyspark.sql import functions as F
 
 from tally.operators.graph import vertex_degrees
 from tally.checkpoint import materialize
-from tally.operators.skew import DEFAULT_MIN_CHUNK, hot_keys, rename_keys, salted_join
+from tally.operators.skew import DEFAULT_MIN_CHUNK, SALT, SALTS, hot_keys, rename_keys, salted_join
 
 
-def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK):
-    """``((*by, u, v), hot, max_degree)``: edges oriented by ``(degree, id)``, the hub list,
-    and the largest degree when there is no hub (None otherwise).  Edges with an end of
-    degree 1 are left out.
+def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK, least_degree: int = 2):
+    """``((*by, u, v, d_v), hot, max_degree)``: edges oriented by ``(degree, id)`` with the degree of
+    their higher end, the hub list, and the largest degree when there is no hub (None otherwise).
+    Edges with an end below ``least_degree`` are left out.
 
     The input edges and their degree table are written once to the checkpoint
     folder first: the edges feed the degrees and both endpoint joins, the
@@ -59,7 +60,7 @@ def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK)
         spread=["src"],
     )
     # an edge with an end of degree 1 closes no triangle
-    e = e.where((F.col("d_src") > 1) & (F.col("d_dst") > 1))
+    e = e.where((F.col("d_src") >= least_degree) & (F.col("d_dst") >= least_degree))
     src_first = (F.col("d_src") < F.col("d_dst")) | (
         (F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst"))
     )
@@ -67,40 +68,47 @@ def oriented_edges(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK)
         *by,
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
+        F.greatest("d_src", "d_dst").alias("d_v"),
     )
     # with no hub the largest degree is below the chunk; it is only looked up in that case
     max_degree = deg.agg(F.coalesce(F.max("degree"), F.lit(0))).first()[0] if hot is None else None
     return oriented, hot, max_degree
 
 
-def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
+def closing_vertices(simple: DataFrame, by=(), min_chunk: int = DEFAULT_MIN_CHUNK, least_degree: int = 2) -> DataFrame:
     """``(*by, u, v, common)``: for each oriented edge, the vertices closing a triangle on it.
 
     Every triangle appears exactly once, as ``(u, v, w)`` with ``w`` in ``common``.
     Edges closing no triangle may be missing or have an empty ``common``: a filter
-    here would make Spark intersect the lists twice.
+    here would make Spark intersect the lists twice.  Triangles with a vertex
+    below ``least_degree`` are left out.
     """
     by = list(by)
-    oriented, hot, max_degree = oriented_edges(simple, by, min_chunk)
-    # both the adjacency lists and the edge side read the oriented edges: write them once
-    oriented = materialize(oriented, "oriented")
-    adj = oriented.groupBy(*by, "u").agg(F.collect_list("v").alias("nu"))
-    # rows per key u are bounded, but each carries N+(u): the work for u grows as |N+(u)|^2;
-    # out-degrees never exceed degrees, so without a degree of min_chunk no u can be hot
+    oriented, hot, max_degree = oriented_edges(simple, by, min_chunk, least_degree)
+    ordered = F.sort_array(F.collect_list(F.struct("d_v", "v")))
+    # the lists are both sent and looked up: write them once
+    adj = materialize(oriented.groupBy(*by, "u").agg(ordered["v"].alias("nu")), "out-lists")
+    lists, size = adj, F.size("nu")
+    # out-degrees never exceed degrees, so without a degree of min_chunk no list can be hot
     hot_u = None
     if max_degree is None or max_degree >= min_chunk:
-        out_deg = oriented.groupBy(*by, "u").agg(F.count(F.lit(1)).alias("d"))
-        work = out_deg.select(*by, "u", (F.col("d") * F.col("d")).alias("work"))
+        work = adj.select(*by, "u", (size.cast("bigint") * size).alias("work"))
         hot_u = hot_keys(work, by + ["u"], "work", min_chunk * min_chunk)
-    with_u = salted_join(oriented, adj, by + ["u"], hot_u, spread=["v"])
-    with_v = salted_join(
-        with_u,
+    if hot_u is not None:
+        shares = F.coalesce(F.col(SALTS), F.lit(1))
+        lists = adj.join(F.broadcast(hot_u), by + ["u"], "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+        lists = lists.repartition(*by, "u", SALT)
+    sent = lists.select("*", F.posexplode("nu").alias("place", "v")).where(F.col("place") < size - 1)
+    if hot_u is not None:
+        sent = sent.where(F.pmod("place", shares) == F.col(SALT))
+    found = salted_join(
+        sent.select(*by, "u", "v", F.slice("nu", F.col("place") + 2, size).alias("later")),
         adj.select(*by, F.col("u").alias("v"), F.col("nu").alias("nv")),
         by + ["v"],
         rename_keys(hot, {"vertex": "v"}),
         spread=["u"],
     )
-    return with_v.select(*by, "u", "v", F.array_intersect("nu", "nv").alias("common"))
+    return found.select(*by, "u", "v", F.array_intersect("later", "nv").alias("common"))
 
 
 def triangle_count(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
@@ -123,10 +131,10 @@ def triangles_by_group(simple: DataFrame, by, groups: DataFrame = None, min_chun
     return groups.join(counts, by, "left").select(*by, F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
-def triangle_listing(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -> DataFrame:
-    """``(v1, v2, v3)``, ``v1 < v2 < v3``: every triangle once."""
+def triangle_listing(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK, least_degree: int = 2) -> DataFrame:
+    """``(v1, v2, v3)``, ``v1 < v2 < v3``: every triangle once, but for those with a vertex below ``least_degree``."""
     t = F.sort_array(F.array("u", "v", "w"))
-    closed = closing_vertices(simple, min_chunk=min_chunk).select("u", "v", F.explode("common").alias("w"))
+    closed = closing_vertices(simple, min_chunk=min_chunk, least_degree=least_degree).select("u", "v", F.explode("common").alias("w"))
     return closed.select(t[0].alias("v1"), t[1].alias("v2"), t[2].alias("v3"))
 
 

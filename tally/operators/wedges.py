@@ -67,7 +67,7 @@ def triangles_within(simple: DataFrame, errors: list[float], seed: int = 42, fai
     """
     if any(not 0 < e < 1 for e in errors):
         raise ValueError(f"relative errors must lie between 0 and 1, got {errors}")
-    oriented = materialize(oriented_edges(simple, min_chunk=min_chunk)[0], "oriented")
+    oriented = materialize(oriented_edges(simple, min_chunk=min_chunk)[0].select("u", "v"), "oriented")
     edges = oriented.select(F.least("u", "v").alias("src"), F.greatest("u", "v").alias("dst"))
     lists = materialize(oriented.groupBy("u").agg(F.collect_list("v").alias("nu")).where(F.size("nu") > 1), "out-lists")
     size = F.size("nu").cast("long")
