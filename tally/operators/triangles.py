@@ -210,85 +210,63 @@ def global_transitivity(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -
     )
 
 
+#: The sides of a triangle ``(v1, v2, v3)``.
+SIDES = (("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
+
+
 def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_MIN_CHUNK):
     """``(src, dst, trussness)``: the largest ``k`` whose k-truss holds the edge.
 
     Uses the local h-index iteration (Sariyüce et al.): start from each edge's
     support and repeatedly replace it by the h-index of
     ``min(value of the other two edges)`` over the edge's triangles.  Values only
-    fall, and the fixed point is ``trussness - 2``.  Each round is two joins
-    and a grouped h-index over the triangle incidences of the edges that can
-    still change (those sharing a triangle with an edge that moved in the
-    previous round); rounds stop when no value moves.  ``checkpoint`` is a
-    function that materialises a DataFrame and cuts its lineage (by default a
-    reliable checkpoint in the checkpoint folder); it keeps the plan size
-    constant across rounds.
+    fall, and the fixed point is ``trussness - 2``.
+
+    A triangle is one row, and most leave the work early.  If every edge of the
+    remaining triangles has at least ``s`` of them, no value can fall below
+    ``s``.  Edges that have come down to it are settled, and their triangles
+    can't lift another edge above it, so both are set aside.  Rounds stop when
+    no value moves.  ``checkpoint`` is a function that materialises a DataFrame
+    and cuts its lineage (by default a written table in the checkpoint folder);
+    it keeps the plan size constant across rounds.
     """
-    tri = triangle_listing(simple, min_chunk)
-    # each triangle gives each of its three edges the pair of other edges
-    e12 = F.struct(F.col("v1").alias("s"), F.col("v2").alias("d"))
-    e13 = F.struct(F.col("v1").alias("s"), F.col("v3").alias("d"))
-    e23 = F.struct(F.col("v2").alias("s"), F.col("v3").alias("d"))
-    inc = tri.select(
-        F.explode(
-            F.array(
-                F.struct(e12.alias("e"), e13.alias("f"), e23.alias("g")),
-                F.struct(e13.alias("e"), e12.alias("f"), e23.alias("g")),
-                F.struct(e23.alias("e"), e12.alias("f"), e13.alias("g")),
-            )
-        ).alias("x")
-    ).select(
-        F.col("x.e.s").alias("es"), F.col("x.e.d").alias("ed"),
-        F.col("x.f.s").alias("fs"), F.col("x.f.d").alias("fd"),
-        F.col("x.g.s").alias("gs"), F.col("x.g.d").alias("gd"),
-    )
     cp = checkpoint or materialize
-    inc = cp(inc)
-    tau = cp(inc.groupBy("es", "ed").agg(F.count(F.lit(1)).alias("tau")))
-    moved = None
-    while True:
-        # an edge's next value depends only on its partners' values: recompute just the
-        # edges that share a triangle with an edge that moved in the previous round
-        work = inc
-        if moved is not None:
-            touched = (
-                inc.join(moved.select(F.col("es").alias("fs"), F.col("ed").alias("fd")), ["fs", "fd"], "left_semi")
-                .unionByName(inc.join(moved.select(F.col("es").alias("gs"), F.col("ed").alias("gd")), ["gs", "gd"], "left_semi"))
-                .select("es", "ed")
-                .distinct()
-            )
-            work = inc.join(touched, ["es", "ed"], "left_semi")
-        tf = tau.select(F.col("es").alias("fs"), F.col("ed").alias("fd"), F.col("tau").alias("tf"))
-        tg = tau.select(F.col("es").alias("gs"), F.col("ed").alias("gd"), F.col("tau").alias("tg"))
-        vals = (
-            work.join(tf, ["fs", "fd"])
-            .join(tg, ["gs", "gd"])
-            .select("es", "ed", F.least("tf", "tg").alias("val"))
-            .groupBy("es", "ed", "val")
-            .agg(F.count(F.lit(1)).alias("n"))
+    simple = cp(simple)
+    triangles = cp(triangle_listing(simple, min_chunk))
+    ends = F.array(*[F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in SIDES])
+    values = cp(triangles.select(F.inline(ends)).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("value")))
+    least = values.agg(F.min("value")).first()[0]
+    settled = []
+    while least is not None:
+        settled.append(values.where(F.col("value") <= least).select("src", "dst", "value"))
+        rising = values.where(F.col("value") > least).select("src", "dst", "value")
+        triangles = triangles.select("v1", "v2", "v3")
+        for i, (a, b) in enumerate(SIDES):
+            triangles = triangles.join(rising.toDF(a, b, f"t{i}"), [a, b])
+        triangles = cp(triangles)
+        # what a triangle gives to a side beyond the side's own value can't raise it
+        low = F.least("t0", "t1", "t2").alias("low")
+        given = triangles.select(F.inline(ends), low)
+        counted = given.repartition("src", "dst").groupBy("src", "dst", "low").agg(F.count(F.lit(1)).alias("n"))
+        down = Window.partitionBy("src", "dst").orderBy(F.col("low").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        reached = counted.select("src", "dst", "n", F.least("low", F.sum("n").over(down)).alias("h"))
+        reached = reached.groupBy("src", "dst").agg(F.max("h").alias("h"), F.sum("n").alias("support"))
+        values = cp(
+            rising.withColumnRenamed("value", "before")
+            .join(reached, ["src", "dst"], "left")
+            .select("src", "dst", F.greatest(F.coalesce("h", F.lit(0)), F.lit(least)).alias("value"), "before", "support")
         )
-        w = Window.partitionBy("es", "ed").orderBy(F.col("val").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        h = (
-            vals.select("es", "ed", F.least("val", F.sum("n").over(w)).alias("h"))
-            .groupBy("es", "ed")
-            .agg(F.max("h").alias("new"))
-        )
-        # the written round carries its own change flag, so no extra job detects the fixed point
-        step = cp(
-            tau.join(h, ["es", "ed"], "left").select(
-                "es",
-                "ed",
-                F.coalesce("new", "tau").alias("tau"),
-                F.coalesce(F.col("new") != F.col("tau"), F.lit(False)).alias("moved"),
-            )
-        )
-        tau = step.select("es", "ed", "tau")
-        moved = step.where(F.col("moved")).select("es", "ed")
-        if moved.limit(1).count() == 0:
+        moved, support = values.agg(F.count_if(F.col("value") != F.col("before")), F.min("support")).first()
+        if not moved or support is None:
+            settled.append(values.select("src", "dst", "value"))
             break
-    return simple.join(
-        tau.select(F.col("es").alias("src"), F.col("ed").alias("dst"), "tau"), ["src", "dst"], "left"
-    ).select("src", "dst", (F.coalesce("tau", F.lit(0)) + 2).cast("int").alias("trussness"))
+        least = max(least, support)
+    known = settled[0] if settled else values
+    for more in settled[1:]:
+        known = known.unionByName(more)
+    return simple.join(known, ["src", "dst"], "left").select(
+        "src", "dst", (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("trussness")
+    )
 
 
 def truss_summary(trussness: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from tally.checkpoint import materialize
 from tally.operators import triangles as tri
 
 CLIQUE = list(combinations(range(7), 2))
@@ -26,3 +27,17 @@ def test_only_the_later_part_of_a_list_is_sent(spark, monkeypatch):
     assert tri.triangle_count(graph(spark, CLIQUE)).first()[0] == 35
     lists = [c for c, kind in sent[-1].dtypes if kind.startswith("array")]
     assert sent[-1].agg(F.sum(sum(F.size(c) for c in lists))).first()[0] == 35
+
+
+def test_settled_triangles_leave_the_trussness_rounds(spark):
+    left = []
+
+    def written(df):
+        df = materialize(df)
+        if "v3" in df.columns:
+            left.append(df.count())
+        return df
+
+    found = tri.edge_trussness(graph(spark, CLIQUE + HANGING), checkpoint=written).collect()
+    assert {(r.src, r.dst): r.trussness for r in found} == dict.fromkeys(CLIQUE, 7) | dict.fromkeys(HANGING, 3)
+    assert left[:2] == [42, 35]
