@@ -41,3 +41,8 @@ def test_settled_triangles_leave_the_trussness_rounds(spark):
     found = tri.edge_trussness(graph(spark, CLIQUE + HANGING), checkpoint=written).collect()
     assert {(r.src, r.dst): r.trussness for r in found} == dict.fromkeys(CLIQUE, 7) | dict.fromkeys(HANGING, 3)
     assert left[:2] == [42, 35]
+
+
+def test_truss_summary_of_settled_edges(spark):
+    found = tri.truss_summary(tri.edge_trussness(graph(spark, CLIQUE + HANGING + [(30, 31)]))).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 1, 43, 23, False), (3, 21, 42, 21, False), (7, 21, 21, 7, True)]
