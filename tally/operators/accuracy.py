@@ -13,10 +13,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.checkpoint import materialize
 from tally.functions.hashing import SketchSpec, mod_hash, sketch_sign
 from tally.operators.coloring import edge_part
-from tally.operators.triangles import closing_vertices
+from tally.operators.triangles import SIDES, triangle_listing
 from tally.sources.params import load_colorings
 
 # (hi, W, K) settings of the sketch accuracy sweep, lo = 1.
@@ -37,39 +36,24 @@ SWEEP_SETTINGS = (
 def triangle_accuracy(simple: DataFrame, params: DataFrame, colors_list: Sequence[int], seed: int = 42) -> DataFrame:
     """``(method, colors, estimate, exact, rel_error)`` for both estimators and each C.
 
-    With C = 1 both estimators are the exact count, which is computed once.
+    A triangle lies in a sample if its vertices share a colour, or its edges a
+    part.  The exact count needs every triangle anyway, so the triangles are
+    listed once and each is counted in all the samples that hold it.
     """
-    colorings = {c: load_colorings(params, c, 1)[0] for c in colors_list if c > 1}
-    simple = materialize(simple)
-    pieces = []
-    for c, col in colorings.items():
-        cs = mod_hash(F.col("src"), col.a, col.b, c, col.prime)
-        cd = mod_hash(F.col("dst"), col.a, col.b, c, col.prime)
-        pieces.append(
-            simple.where(cs == cd).select(F.lit("color").alias("method"), F.lit(c).alias("colors"), F.lit(0).alias("grp"), "src", "dst")
-        )
-        pieces.append(
-            simple.select(F.lit("partition").alias("method"), F.lit(c).alias("colors"), edge_part(F.col("src"), F.col("dst"), c, seed).alias("grp"), "src", "dst")
-        )
-    tagged = simple.select(F.lit("").alias("method"), F.lit(1).alias("colors"), F.lit(0).alias("grp"), "src", "dst")
-    for p in pieces:
-        tagged = tagged.unionByName(p)
-    by = ["method", "colors", "grp"]
-    counts = materialize(
-        closing_vertices(tagged, by).groupBy("method", "colors").agg(F.sum(F.size("common").cast("bigint")).alias("t")), "counts"
-    )
-    spark = simple.sparkSession
-    grid = spark.createDataFrame([(m, c) for m in ("color", "partition") for c in colors_list], "method STRING, colors INT")
-    exact = counts.where("method = ''").agg(F.coalesce(F.sum("t"), F.lit(0))).scalar()
-    scaled = (F.coalesce(F.col("t"), F.lit(0)) * F.col("colors") * F.col("colors")).cast("bigint")
-    est = F.when(F.col("colors") == 1, exact).otherwise(scaled)
-    return (
-        grid.join(counts, ["method", "colors"], "left")
-        .select("method", F.col("colors").cast("int"), est.alias("estimate"), exact.alias("exact"))
-        .withColumn(
-            "rel_error",
-            F.when(F.col("exact") != 0, (F.col("estimate") - F.col("exact")).cast("double") / F.col("exact").cast("double")),
-        )
+    sampled = {("color", 1): F.lit(True), ("partition", 1): F.lit(True)}
+    for c in colors_list:
+        if c > 1:
+            col = load_colorings(params, c, 1)[0]
+            first, *others = [mod_hash(F.col(v), col.a, col.b, c, col.prime) for v in ("v1", "v2", "v3")]
+            sampled["color", c] = (first == others[0]) & (first == others[1])
+            first, *others = [edge_part(F.col(src), F.col(dst), c, seed) for src, dst in SIDES]
+            sampled["partition", c] = (first == others[0]) & (first == others[1])
+    grid = [(m, c) for m in ("color", "partition") for c in colors_list]
+    counts = triangle_listing(simple).agg(F.count(F.lit(1)).alias("exact"), *[F.count_if(sampled[x]).alias(f"{x[0]}_{x[1]}") for x in dict.fromkeys(grid)])
+    rows = [F.struct(F.lit(m).alias("method"), F.lit(c).alias("colors"), (F.col(f"{m}_{c}") * c * c).alias("estimate")) for m, c in grid]
+    error = (F.col("estimate") - F.col("exact")).cast("double") / F.col("exact").cast("double")
+    return counts.select("exact", F.inline(F.array(*rows))).select(
+        "method", "colors", "estimate", "exact", F.when(F.col("exact") != 0, error).alias("rel_error")
     )
 
 

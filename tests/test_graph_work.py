@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
+from tally.operators import accuracy
 from tally.operators import triangles as tri
 
 CLIQUE = list(combinations(range(7), 2))
@@ -46,3 +47,18 @@ def test_settled_triangles_leave_the_trussness_rounds(spark):
 def test_truss_summary_of_settled_edges(spark):
     found = tri.truss_summary(tri.edge_trussness(graph(spark, CLIQUE + HANGING + [(30, 31)]))).collect()
     assert sorted(tuple(r) for r in found) == [(2, 1, 43, 23, False), (3, 21, 42, 21, False), (7, 21, 21, 7, True)]
+
+
+def test_accuracy_lists_the_triangles_once(spark, monkeypatch):
+    rows = []
+
+    def written(df, name="stage"):
+        df = materialize(df, name)
+        rows.append(df.count())
+        return df
+
+    for module in (tri, accuracy):
+        monkeypatch.setattr(module, "materialize", written, raising=False)
+    params = spark.createDataFrame([("color", i, 3 + i, 5, 1, 1, 2147483647) for i in range(5)], "family string, row_id int, a long, b long, ga long, gb long, prime long")
+    found = accuracy.triangle_accuracy(graph(spark, CLIQUE), params, (1, 2)).collect()
+    assert {r.exact for r in found} == {35} and len(found) == 4 and max(rows) == len(CLIQUE)
