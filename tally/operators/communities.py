@@ -25,7 +25,8 @@ def truss_triangles(simple: DataFrame, k: int, min_chunk: int = DEFAULT_MIN_CHUN
     """
     if k < 3:
         raise ValueError(f"every edge is in the 2-truss, with or without triangles; k must be at least 3, got {k}")
-    triangles = materialize(triangle_listing(simple, min_chunk), "triangles")
+    # a vertex of the truss has k - 1 neighbours or more
+    triangles = materialize(triangle_listing(simple, min_chunk, least_degree=k - 1), "triangles")
     while True:
         support = triangles.select(F.explode(F.array(*map(_edge, SIDES))).alias("edge")).groupBy("edge").count()
         weak = materialize(support.where(F.col("count") < k - 2).select("edge"), "weak-edges")

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
-from tally.operators import accuracy
+from tally.operators import accuracy, communities
 from tally.operators import triangles as tri
 
 CLIQUE = list(combinations(range(7), 2))
@@ -62,3 +62,15 @@ def test_accuracy_lists_the_triangles_once(spark, monkeypatch):
     params = spark.createDataFrame([("color", i, 3 + i, 5, 1, 1, 2147483647) for i in range(5)], "family string, row_id int, a long, b long, ga long, gb long, prime long")
     found = accuracy.triangle_accuracy(graph(spark, CLIQUE), params, (1, 2)).collect()
     assert {r.exact for r in found} == {35} and len(found) == 4 and max(rows) == len(CLIQUE)
+
+
+def test_communities_skip_vertices_outside_any_truss(spark, monkeypatch):
+    rows = []
+
+    def written(df, name="stage"):
+        df = materialize(df, name)
+        rows.append(df.count())
+        return df
+
+    monkeypatch.setattr(communities, "materialize", written)
+    assert communities.truss_triangles(graph(spark, CLIQUE + HANGING), 4).count() == 35 and rows[0] == 35
