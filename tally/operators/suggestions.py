@@ -37,7 +37,7 @@ def _with_hub_sets(simple: DataFrame, degrees: DataFrame, hubs: list[int]) -> Da
 
 
 def _neighbour_pairs(links: DataFrame, hubs: list[int]) -> DataFrame:
-    """``(vertex, suggested, near, shared)`` for every two neighbours of a vertex that is no hub, in both directions.
+    """``(vertex, suggested, near, shared)`` for every two neighbours of a vertex that is no hub, ``vertex`` being the smaller id.
 
     The neighbours of a vertex are split into blocks, and each pair of blocks is one row.
     """
@@ -51,7 +51,7 @@ def _neighbour_pairs(links: DataFrame, hubs: list[int]) -> DataFrame:
     others = blocks.select("centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("ends").alias("others"))
     pairs = others.join(blocks.drop("parts"), ["centre", "part"]).select(F.explode("ends").alias("a"), "others").select("a", F.explode("others").alias("b"))
     shared = F.bit_count(F.col("a.hubs").bitwiseAND(F.col("b.hubs")))
-    return pairs.where("a.id != b.id").select(F.col("a.id").alias("vertex"), F.col("b.id").alias("suggested"), F.lit(1).alias("near"), shared.alias("shared"))
+    return pairs.where("a.id < b.id").select(F.col("a.id").alias("vertex"), F.col("b.id").alias("suggested"), F.lit(1).alias("near"), shared.alias("shared"))
 
 
 def _hub_partners(vertices: DataFrame, k: int, min_chunk: int) -> DataFrame:
@@ -99,12 +99,15 @@ def link_suggestions(simple: DataFrame, k: int = 10, hubs: int = HUBS, hub_degre
     links = known.select(F.inline(F.array(link("src", "dst"), link("dst", "src"))))
     pairs = _neighbour_pairs(links, hub_ids)
     if hub_ids:
-        pairs = pairs.unionByName(_hub_partners(vertices, k, min_chunk))
+        partners = _hub_partners(vertices, k, min_chunk).where("vertex != suggested")
+        pairs = pairs.unionByName(partners.select(F.least("vertex", "suggested").alias("vertex"), F.greatest("vertex", "suggested").alias("suggested"), "near", "shared"))
     # joined pairs are marked and left out after counting, which saves a join
-    both = lambda a, b: F.struct(F.col(a).alias("vertex"), F.col(b).alias("suggested"))
-    joined = simple.select(F.inline(F.array(both("src", "dst"), both("dst", "src"))))
-    marked = pairs.withColumn("joined", F.lit(0)).unionByName(joined.select("*", F.lit(0).alias("near"), F.lit(0).alias("shared"), F.lit(1).alias("joined")))
+    joined = simple.select(F.col("src").alias("vertex"), F.col("dst").alias("suggested"), F.lit(0).alias("near"), F.lit(0).alias("shared"), F.lit(1).alias("joined"))
+    marked = pairs.withColumn("joined", F.lit(0)).unionByName(joined)
     counted = marked.groupBy("vertex", "suggested").agg((F.sum("near") + F.max("shared")).alias("n_common"), F.max("joined").alias("joined"))
+    # a pair is counted once and suggested to both of its ends
+    to = lambda a, b: F.struct(F.col(a).alias("vertex"), F.col(b).alias("suggested"), "n_common")
+    offered = counted.where("joined = 0").select(F.inline(F.array(to("vertex", "suggested"), to("suggested", "vertex"))))
     rank = F.row_number().over(Window.partitionBy("vertex").orderBy(F.desc("n_common"), "suggested"))
-    best = counted.where((F.col("joined") == 0) & (F.col("vertex") != F.col("suggested"))).withColumn("rank", rank).where(F.col("rank") <= k)
+    best = offered.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("vertex", "rank", "suggested", "n_common")

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tally.checkpoint import materialize
-from tally.operators import accuracy, communities
+from tally.operators import accuracy, communities, suggestions
 from tally.operators import triangles as tri
 
 CLIQUE = list(combinations(range(7), 2))
@@ -74,3 +74,9 @@ def test_communities_skip_vertices_outside_any_truss(spark, monkeypatch):
 
     monkeypatch.setattr(communities, "materialize", written)
     assert communities.truss_triangles(graph(spark, CLIQUE + HANGING), 4).count() == 35 and rows[0] == 35
+
+
+def test_each_pair_of_neighbours_is_listed_once(spark):
+    links = spark.createDataFrame([(1, 4, i, 0) for i in (5, 6, 7, 8)], "centre long, degree long, end long, hubs int")
+    pairs = suggestions._neighbour_pairs(links, []).collect()
+    assert sorted((r.vertex, r.suggested) for r in pairs) == list(combinations((5, 6, 7, 8), 2))
