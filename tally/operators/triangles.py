@@ -214,7 +214,11 @@ def global_transitivity(simple: DataFrame, min_chunk: int = DEFAULT_MIN_CHUNK) -
 SIDES = (("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
 
 
-def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_MIN_CHUNK):
+#: Up to this many fallen edges are looked up beside the stored triangles instead of written into them.
+FEW_EDGES = 200_000
+
+
+def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_MIN_CHUNK, few_edges: int = FEW_EDGES):
     """``(src, dst, trussness)``: the largest ``k`` whose k-truss holds the edge.
 
     Uses the local h-index iteration (Sariyüce et al.): start from each edge's
@@ -222,13 +226,14 @@ def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_
     ``min(value of the other two edges)`` over the edge's triangles.  Values only
     fall, and the fixed point is ``trussness - 2``.
 
-    A triangle is one row, and most leave the work early.  If every edge of the
-    remaining triangles has at least ``s`` of them, no value can fall below
-    ``s``.  Edges that have come down to it are settled, and their triangles
-    can't lift another edge above it, so both are set aside.  Rounds stop when
-    no value moves.  ``checkpoint`` is a function that materialises a DataFrame
-    and cuts its lineage (by default a written table in the checkpoint folder);
-    it keeps the plan size constant across rounds.
+    A triangle is one row with the values of its sides.  No value can fall below
+    the smallest support, so a triangle with a side that low can't lift another
+    edge and is set aside.  After the first round only edges that share a triangle
+    with an edge that has just fallen below them are computed again, so a round
+    moves data for the edges it may change, not for the whole graph.  Rounds
+    stop when no value falls.  ``checkpoint`` is a function that materialises a
+    DataFrame and cuts its lineage (by default a written table in the checkpoint
+    folder); it keeps the plan size constant across rounds.
     """
     cp = checkpoint or materialize
     simple = cp(simple)
@@ -236,37 +241,52 @@ def edge_trussness(simple: DataFrame, checkpoint=None, min_chunk: int = DEFAULT_
     ends = F.array(*[F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in SIDES])
     values = cp(triangles.select(F.inline(ends)).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("value")))
     least = values.agg(F.min("value")).first()[0]
-    settled = []
-    while least is not None:
-        settled.append(values.where(F.col("value") <= least).select("src", "dst", "value"))
-        rising = values.where(F.col("value") > least).select("src", "dst", "value")
-        triangles = triangles.select("v1", "v2", "v3")
+    known = simple.select("src", "dst", F.lit(0).cast("bigint").alias("value"))
+    if least is not None:
+        rising = values.where(F.col("value") > least)
         for i, (a, b) in enumerate(SIDES):
             triangles = triangles.join(rising.toDF(a, b, f"t{i}"), [a, b])
-        triangles = cp(triangles)
-        # what a triangle gives to a side beyond the side's own value can't raise it
-        low = F.least("t0", "t1", "t2").alias("low")
-        given = triangles.select(F.inline(ends), low)
-        counted = given.repartition("src", "dst").groupBy("src", "dst", "low").agg(F.count(F.lit(1)).alias("n"))
-        down = Window.partitionBy("src", "dst").orderBy(F.col("low").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        reached = counted.select("src", "dst", "n", F.least("low", F.sum("n").over(down)).alias("h"))
-        reached = reached.groupBy("src", "dst").agg(F.max("h").alias("h"), F.sum("n").alias("support"))
-        values = cp(
-            rising.withColumnRenamed("value", "before")
-            .join(reached, ["src", "dst"], "left")
-            .select("src", "dst", F.greatest(F.coalesce("h", F.lit(0)), F.lit(least)).alias("value"), "before", "support")
-        )
-        moved, support = values.agg(F.count_if(F.col("value") != F.col("before")), F.min("support")).first()
-        if not moved or support is None:
-            settled.append(values.select("src", "dst", "value"))
-            break
-        least = max(least, support)
-    known = settled[0] if settled else values
-    for more in settled[1:]:
-        known = known.unionByName(more)
-    return simple.join(known, ["src", "dst"], "left").select(
-        "src", "dst", (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("trussness")
+        lasting = _settled_sides(cp(triangles), least, cp, few_edges)
+        known = known.unionByName(values.withColumn("value", F.lit(least))).unionByName(lasting)
+    return known.groupBy("src", "dst").agg((F.max("value") + 2).cast("int").alias("trussness"))
+
+
+def _settled_sides(triangles: DataFrame, least: int, cp, few_edges: int) -> DataFrame:
+    """``(src, dst, value)``: final values of the edges above ``least``, once per triangle that they are in.
+
+    ``triangles`` has the sides' first values in ``t0`` to ``t2``.
+    """
+    sides = F.inline(
+        F.array(*[F.struct(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(f"t{i}").alias("value")) for i, (a, b) in enumerate(SIDES)])
     )
+    low = F.least("t0", "t1", "t2")
+    down = Window.partitionBy("src", "dst").orderBy(F.col("low").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    current, fallen, shaken = triangles, None, None
+    while True:
+        given = current.where(low > least).select(sides, low.alias("low"))
+        given = given.repartition("src", "dst") if shaken is None else given.join(shaken, ["src", "dst"], "left_semi")
+        counted = given.groupBy("src", "dst", "value", "low").agg(F.count(F.lit(1)).alias("n"))
+        reached = counted.select("src", "dst", "value", F.least("low", F.sum("n").over(down)).alias("h"))
+        reached = reached.groupBy("src", "dst", "value").agg(F.greatest(F.max("h"), F.lit(least)).alias("h"))
+        moved = cp(reached.where(F.col("h") < F.col("value")).select("src", "dst", F.col("h").alias("value"), F.lit(True).alias("now")))
+        if moved.isEmpty():
+            return current.where(low > least).select(sides)
+        if fallen is not None:
+            both = moved.unionByName(fallen.withColumn("now", F.lit(False)))
+            moved = cp(both.groupBy("src", "dst").agg(F.min("value").alias("value"), F.bool_or("now").alias("now")))
+        fallen = moved
+        current = triangles.where(low > least)
+        for i, (a, b) in enumerate(SIDES):
+            current = current.join(fallen.toDF(a, b, f"f{i}", f"now{i}"), [a, b], "left")
+        fell = [F.when(F.col(f"now{i}"), F.col(f"f{i}")).alias(f"fell{i}") for i in range(3)]
+        current = current.select("v1", "v2", "v3", *[F.coalesce(f"f{i}", f"t{i}").alias(f"t{i}") for i in range(3)], *fell)
+        if fallen.count() > few_edges:
+            triangles = current = cp(current)
+            fallen = None
+        # an edge may follow a side that has just fallen below it
+        lowest = F.least("fell0", "fell1", "fell2")
+        touched = current.where(lowest.isNotNull()).select(sides, lowest.alias("lowest"))
+        shaken = cp(touched.where(F.col("value") > F.col("lowest")).select("src", "dst").distinct())
 
 
 def truss_summary(trussness: DataFrame) -> DataFrame:

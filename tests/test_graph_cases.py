@@ -175,6 +175,13 @@ def test_trussness_matches_peeling(spark):
     assert got == want
 
 
+def test_trussness_with_values_written_into_the_triangles(spark):
+    pairs = random_graph(6, n=25, m=150) + complete(6)
+    for few in (0, 20):
+        found = tri.edge_trussness(g.simple_graph(edges_df(spark, pairs)), few_edges=few).collect()
+        assert {(r.src, r.dst): r.trussness for r in found} == brute_trussness(pairs)
+
+
 def test_degrees_and_summary(spark):
     pairs = random_graph(5)
     s = g.simple_graph(edges_df(spark, pairs))

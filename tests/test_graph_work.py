@@ -44,6 +44,23 @@ def test_settled_triangles_leave_the_trussness_rounds(spark):
     assert left[:2] == [42, 35]
 
 
+def test_later_trussness_rounds_leave_unchanged_edges_alone(spark):
+    rows = []
+
+    def written(df):
+        df = materialize(df)
+        rows.append(df.count())
+        return df
+
+    cliques = [(100 * i + a, 100 * i + b) for i in range(10) for a, b in CLIQUE]
+    # a patch of triangles that comes apart from its rim, one ring a round
+    steps = ((0, 1), (1, 0), (1, 1))
+    patch = [(5000 + 10 * x + y, 5000 + 10 * (x + i) + y + j) for x in range(7) for y in range(7) for i, j in steps if x + i < 7 and y + j < 7]
+    found = tri.edge_trussness(graph(spark, cliques + patch), checkpoint=written).collect()
+    assert {(r.src, r.dst): r.trussness for r in found} == dict.fromkeys(cliques, 7) | dict.fromkeys(patch, 3)
+    assert len(rows) > 8 and max(rows[4:]) < len(cliques)
+
+
 def test_truss_summary_of_settled_edges(spark):
     found = tri.truss_summary(tri.edge_trussness(graph(spark, CLIQUE + HANGING + [(30, 31)]))).collect()
     assert sorted(tuple(r) for r in found) == [(2, 1, 43, 23, False), (3, 21, 42, 21, False), (7, 21, 21, 7, True)]
